@@ -37,7 +37,7 @@ def price(col) -> Column:
 def iso_date(col) -> Column:
     """``YYYY-MM-DD`` text as a date; any other text, or an impossible date, is null."""
     c = _c(col)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def month_index(year: Column, month: Column) -> Column:
