@@ -90,3 +90,47 @@ def assessor_deed_sale_agreement(spark: SparkSession, data_dir: str) -> DataFram
 def load_lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per delivery batch by months between recording and delivery."""
     return M.load_lag_histogram(_tm(spark, data_dir))
+
+
+def approx_distinct_parcels_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct parcels sold per ZIP code (HyperLogLog++, 1% standard error)."""
+    from parcelflow.operators.sketches import approx_distinct_parcels_by_zip as run
+    return run(load(spark, data_dir, "trans_property")["trans_property"])
+
+
+def approx_price_quantiles_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles and median of sale prices per ZIP code."""
+    from parcelflow.operators.sketches import approx_price_quantiles_by_zip as run
+    return run(_sales(spark, data_dir))
+
+
+def heavy_hitter_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parcels named on at least 0.05% of deed property rows."""
+    from parcelflow.operators.sketches import heavy_hitter_parcels as run
+    return run(load(spark, data_dir, "trans_property")["trans_property"])
+
+
+def top_parcels_by_deeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred parcels named on the most deeds."""
+    from parcelflow.operators.sketches import top_parcels_by_deeds as run
+    return run(load(spark, data_dir, "trans_property")["trans_property"])
+
+
+def stratified_sale_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible 1% sample of priced sales in every ZIP code (seed 42)."""
+    from parcelflow.operators.sketches import stratified_sale_sample as run
+    return run(_sales(spark, data_dir))
+
+
+def address_match_unlinked_deeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parcel IDs recovered for deed properties by exact normalized address within the ZIP."""
+    from parcelflow.operators.linkage import address_match
+    t = load(spark, data_dir, "trans_property", "asmt_main")
+    return address_match(t["trans_property"], t["asmt_main"])
+
+
+def fuzzy_parcel_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best assessor parcel for deed properties whose parcel ID is missing or unknown."""
+    from parcelflow.operators.linkage import fuzzy_parcel_linkage as run
+    t = load(spark, data_dir, "trans_property", "asmt_main")
+    return run(t["trans_property"], t["asmt_main"])
