@@ -134,3 +134,29 @@ def fuzzy_parcel_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     from parcelflow.operators.linkage import fuzzy_parcel_linkage as run
     t = load(spark, data_dir, "trans_property", "asmt_main")
     return run(t["trans_property"], t["asmt_main"])
+
+
+def parcel_groups_via_deeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of parcels conveyed together on multi-parcel deeds."""
+    from parcelflow.operators.graph import connected_parcels
+    return connected_parcels(load(spark, data_dir, "trans_property")["trans_property"])
+
+
+def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly repeat-sales price index per county."""
+    from parcelflow.operators.indexes import repeat_sales_index as run
+    t = load(spark, data_dir, "trans_main", "trans_property")
+    pairs = M.repeat_sale_pairs(D.sales(t["trans_main"], t["trans_property"]))
+    return run(pairs, D.current_deeds(t["trans_main"], ["FIPS", "LoadID"]))
+
+
+def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest earlier sales within a year in the same ZIP code, for 2019 sales."""
+    from parcelflow.operators.spatial import comparable_sales as run, parcel_points
+    from pyspark.sql import functions as F
+    t = load(spark, data_dir, "trans_main", "trans_property", "asmt_main")
+    s = D.sales(t["trans_main"], t["trans_property"])
+    s = s.where(F.col("price").isNotNull() & F.col("sale_date").isNotNull() & F.col("region").isNotNull())
+    cands = s.join(parcel_points(t["asmt_main"]), "ImportParcelID").select(
+        "TransId", "ImportParcelID", "region", "sale_date", "lat", "lon")
+    return run(cands)
