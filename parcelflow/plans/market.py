@@ -160,3 +160,30 @@ def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     cands = s.join(parcel_points(t["asmt_main"]), "ImportParcelID").select(
         "TransId", "ImportParcelID", "region", "sale_date", "lat", "lon")
     return run(cands)
+
+
+def hedonic_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted prices of 2018-2019 sales from a model fitted on earlier sales."""
+    from parcelflow.operators.models import hedonic_price_model as run
+    t = load(spark, data_dir, "asmt_main", "asmt_building")
+    return run(_sales(spark, data_dir), t["asmt_main"], t["asmt_building"])
+
+
+def price_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Robust score of how unusual each priced sale is given its property and ZIP code."""
+    from parcelflow.operators.models import price_anomaly_scores as run
+    t = load(spark, data_dir, "asmt_main", "asmt_building")
+    return run(_sales(spark, data_dir), t["asmt_main"], t["asmt_building"])
+
+
+def year_built_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated construction year for buildings delivered without one."""
+    from parcelflow.operators.models import year_built_imputation as run
+    t = load(spark, data_dir, "asmt_main", "asmt_building")
+    return run(t["asmt_building"], t["asmt_main"])
+
+
+def spatial_parcel_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbourhood clusters of parcels by location."""
+    from parcelflow.operators.models import spatial_parcel_clusters as run
+    return run(load(spark, data_dir, "asmt_main")["asmt_main"])
