@@ -32,3 +32,20 @@ def write_table(df: DataFrame, path: str, partition_by=None) -> None:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def run_concurrently(tasks) -> list:
+    """Run independent Spark actions (zero-argument callables) as concurrent jobs.
+
+    Spark schedules jobs submitted from several driver threads side by side, so small
+    writes that each leave most cores idle overlap instead of queueing.  Returns the
+    results in order; the first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]

@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from parcelflow import schema as S
 from parcelflow.operators.regions import cascade, region_keys, requested_regions, select_regions
-from parcelflow.plans.common import load
+from parcelflow.plans.common import load, run_concurrently
 from parcelflow.sources.sinks import write_regions
 
 MANIFEST = "_manifest"
@@ -70,10 +70,12 @@ def slice_by_region_to(spark: SparkSession, tables: dict, regions: DataFrame, ou
     pending_path = f"{out_dir}/_runs/{run_id}"
     pending.write.mode("overwrite").parquet(pending_path)
     pending = spark.read.parquet(pending_path)
-    for name, df in slice_tables(tables, pending, fan_out).items():
+    def writer(name, df):
         data = df.drop(*[c for c in df.columns if c.startswith("_ord")])
         order = [S.ANCHOR_KEYS.get(name) or S.CHILD_KEYS[name]]
-        write_regions(data, f"{out_dir}/{name}", order=order)
+        return lambda: write_regions(data, f"{out_dir}/{name}", order=order)
+
+    run_concurrently(writer(n, df) for n, df in slice_tables(tables, pending, fan_out).items())
     names = F.explode(F.array(*[F.lit(t) for t in S.STAGED_TABLES])).alias("table_name")
     (pending.select(names, "region", F.lit(run_id).alias("run_id"))
      .write.mode("append").parquet(f"{out_dir}/{MANIFEST}"))
