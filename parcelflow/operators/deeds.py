@@ -33,7 +33,11 @@ def sales(trans_main: DataFrame, trans_property: DataFrame, deed_columns=None) -
     """
     deed_columns = deed_columns or ["RecordingDate", "SalesPriceAmount", "FIPS"]
     deeds = current_deeds(trans_main, deed_columns + ["LoadID"]).select("TransId", *deed_columns)
+    # Hash-partitioning the property rows on TransId once serves both the grouping on
+    # (TransId, ImportParcelID) and the join with the deeds: one shuffle of the largest
+    # table instead of two.
     parcels = (trans_property.where(F.col("ImportParcelID").isNotNull())
+               .select("TransId", "ImportParcelID", "PropertyZip").repartition("TransId")
                .groupBy("TransId", "ImportParcelID").agg(F.min("PropertyZip").alias("region")))
     return (parcels.join(deeds, "TransId", "inner")
             .withColumn("price", price("SalesPriceAmount"))
