@@ -47,3 +47,43 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, root: str, names) -> dict:
     return {n: read_table(spark, root, n) for n in names}
+
+
+def union_batches(frames) -> DataFrame:
+    """Concatenate batches of one table by column name, keeping repeats; a column missing
+    from a batch is null there."""
+    from functools import reduce
+
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def stage_table(df: DataFrame, path: str, max_records_per_file: int | None = 1_000_000) -> None:
+    """Write a parsed table as Parquet files of bounded row count, ``_ord`` included."""
+    writer = df.write.mode("overwrite")
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    writer.parquet(path)
+
+
+def read_region_list(spark: SparkSession, path: str, column: str = "zipcode") -> DataFrame:
+    """An analyst's region list: a headered CSV (every field read as text, so leading
+    zeros survive) or a Parquet table, returned as distinct cleaned ``region`` values."""
+    from parcelflow.operators.regions import requested_regions
+
+    if path.lower().endswith(".csv"):
+        df = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    else:
+        df = spark.read.parquet(path)
+    return requested_regions(df, column)
+
+
+def read_region_slice(spark: SparkSession, slices_dir: str, table: str, schema, regions=None) -> DataFrame:
+    """A stored table slice, optionally only some regions (folders are pruned)."""
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    full = StructType([f for f in schema.fields if f.name != "region" and not f.name.startswith("_ord")]
+                      + [StructField("region", StringType())])
+    df = spark.read.schema(full).parquet(f"{slices_dir.rstrip('/')}/{table}")
+    if regions is not None:
+        df = df.where(F.col("region").isin(list(regions)))
+    return df

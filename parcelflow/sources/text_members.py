@@ -1,0 +1,113 @@
+"""Reading unpacked member files (``<root>/ZAsmt/Main.txt`` ...) as numbered raw lines.
+
+Spark's text source decodes UTF-8 and its CSV source skips blank lines, while the
+extract is ISO-8859-1 and blank lines must be counted and numbered, so members are read
+as bytes.  Each file is cut into byte ranges of ``split_bytes``; a task reads the lines
+that start inside its range (the classic line-reader rule), so one large member is read
+by many tasks.  Line numbers are exact: each range's line count is aggregated (one row
+per range), turned into a starting offset per range, and added to the position within
+the range.
+"""
+
+from __future__ import annotations
+
+import io
+import os
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from parcelflow.session import checkpoint_root
+from parcelflow.sources.archives import _open
+
+RANGE_SCHEMA = "archive string, member string, path string, start long, stop long"
+_SCHEMA = "archive string, member string, start long, pos long, line binary"
+_ARROW = pa.schema([("archive", pa.string()), ("member", pa.string()), ("start", pa.int64()),
+                    ("pos", pa.int64()), ("line", pa.binary())])
+
+
+def list_member_files(root: str):
+    """``[(archive, member, path, size)]`` for ``<root>/<family>/<file>`` members."""
+    archive = os.path.basename(root.rstrip("/"))
+    out = []
+    for family in sorted(os.listdir(root)):
+        folder = os.path.join(root, family)
+        if not os.path.isdir(folder):
+            continue
+        for name in sorted(os.listdir(folder)):
+            path = os.path.join(folder, name)
+            out.append((archive, f"{family}\\{name}", path, os.path.getsize(path)))
+    return out
+
+
+class _Raw(io.RawIOBase):
+    """A seekable Arrow file seen as a raw Python stream, for buffered line reading."""
+
+    def __init__(self, f):
+        self.f = f
+
+    def readable(self):
+        return True
+
+    def readinto(self, b):
+        data = self.f.read(len(b))
+        b[:len(data)] = data
+        return len(data)
+
+
+def _read_ranges(batches, batch_lines: int):
+    for batch in batches:
+        cols = [batch.column(i).to_pylist() for i in range(5)]
+        for archive, member, path, start, stop in zip(*cols):
+            with _open(path) as arrow_file:
+                arrow_file.seek(max(0, start - 1))
+                fh = io.BufferedReader(_Raw(arrow_file), buffer_size=1 << 20)
+                offset = max(0, start - 1)
+                if start > 0:
+                    # The line crossing ``start`` belongs to the previous range.
+                    skipped = fh.read(1)
+                    offset += 1
+                    if skipped != b"\n":
+                        offset += len(fh.readline())
+                lines, positions, pos = [], [], 0
+                while offset < stop:
+                    raw = fh.readline()
+                    if not raw:
+                        break
+                    offset += len(raw)
+                    lines.append(raw[:-1] if raw.endswith(b"\n") else raw)
+                    positions.append(pos)
+                    pos += 1
+                    if len(lines) >= batch_lines:
+                        yield _batch(archive, member, start, positions, lines)
+                        lines, positions = [], []
+                if lines:
+                    yield _batch(archive, member, start, positions, lines)
+
+
+def _batch(archive, member, start, positions, lines):
+    n = len(lines)
+    return pa.RecordBatch.from_arrays(
+        [pa.array([archive] * n, pa.string()), pa.array([member] * n, pa.string()),
+         pa.array([start] * n, pa.int64()), pa.array(positions, pa.int64()), pa.array(lines, pa.binary())],
+        schema=_ARROW)
+
+
+def read_text_members(spark: SparkSession, root: str, split_bytes: int = 128 << 20,
+                      batch_lines: int = 65536) -> DataFrame:
+    """``(archive, member, line_no, line)`` of every member file below ``root``."""
+    ranges = [(a, m, p, s, min(s + split_bytes, size)) for a, m, p, size in list_member_files(root)
+              for s in range(0, max(size, 1), split_bytes)]
+    if not ranges:
+        return spark.createDataFrame([], "archive string, member string, line_no bigint, line binary")
+    work = spark.createDataFrame(ranges, RANGE_SCHEMA).repartition(len(ranges))
+    raw = work.mapInArrow(lambda it: _read_ranges(it, batch_lines), _SCHEMA)
+    checkpoint_root(spark)
+    raw = raw.checkpoint()
+    # Lines per range, one row per range: small enough for an ordered window per member.
+    counts = raw.groupBy("archive", "member", "start").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("archive", "member").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    return (raw.join(offsets, ["archive", "member", "start"])
+            .select("archive", "member", (F.col("_offset") + F.col("pos") + 1).alias("line_no"), "line"))
