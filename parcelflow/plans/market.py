@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelflow.operators import deeds as D
+from parcelflow.operators import graph, indexes, linkage, models, sketches, spatial
 from parcelflow.operators import market as M
 from parcelflow.plans.common import load
 
@@ -94,96 +96,81 @@ def load_lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_parcels_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct parcels sold per ZIP code (HyperLogLog++, 1% standard error)."""
-    from parcelflow.operators.sketches import approx_distinct_parcels_by_zip as run
-    return run(load(spark, data_dir, "trans_property")["trans_property"])
+    return sketches.approx_distinct_parcels_by_zip(load(spark, data_dir, "trans_property")["trans_property"])
 
 
 def approx_price_quantiles_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles and median of sale prices per ZIP code."""
-    from parcelflow.operators.sketches import approx_price_quantiles_by_zip as run
-    return run(_sales(spark, data_dir))
+    return sketches.approx_price_quantiles_by_zip(_sales(spark, data_dir))
 
 
 def heavy_hitter_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parcels named on at least 0.05% of deed property rows."""
-    from parcelflow.operators.sketches import heavy_hitter_parcels as run
-    return run(load(spark, data_dir, "trans_property")["trans_property"])
+    return sketches.heavy_hitter_parcels(load(spark, data_dir, "trans_property")["trans_property"])
 
 
 def top_parcels_by_deeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred parcels named on the most deeds."""
-    from parcelflow.operators.sketches import top_parcels_by_deeds as run
-    return run(load(spark, data_dir, "trans_property")["trans_property"])
+    return sketches.top_parcels_by_deeds(load(spark, data_dir, "trans_property")["trans_property"])
 
 
 def stratified_sale_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible 1% sample of priced sales in every ZIP code (seed 42)."""
-    from parcelflow.operators.sketches import stratified_sale_sample as run
-    return run(_sales(spark, data_dir))
+    return sketches.stratified_sale_sample(_sales(spark, data_dir))
 
 
 def address_match_unlinked_deeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parcel IDs recovered for deed properties by exact normalized address within the ZIP."""
-    from parcelflow.operators.linkage import address_match
     t = load(spark, data_dir, "trans_property", "asmt_main")
-    return address_match(t["trans_property"], t["asmt_main"])
+    return linkage.address_match(t["trans_property"], t["asmt_main"])
 
 
 def fuzzy_parcel_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best assessor parcel for deed properties whose parcel ID is missing or unknown."""
-    from parcelflow.operators.linkage import fuzzy_parcel_linkage as run
     t = load(spark, data_dir, "trans_property", "asmt_main")
-    return run(t["trans_property"], t["asmt_main"])
+    return linkage.fuzzy_parcel_linkage(t["trans_property"], t["asmt_main"])
 
 
 def parcel_groups_via_deeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of parcels conveyed together on multi-parcel deeds."""
-    from parcelflow.operators.graph import connected_parcels
-    return connected_parcels(load(spark, data_dir, "trans_property")["trans_property"])
+    return graph.connected_parcels(load(spark, data_dir, "trans_property")["trans_property"])
 
 
 def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly repeat-sales price index per county."""
-    from parcelflow.operators.indexes import repeat_sales_index as run
     t = load(spark, data_dir, "trans_main", "trans_property")
     pairs = M.repeat_sale_pairs(D.sales(t["trans_main"], t["trans_property"]))
-    return run(pairs, D.current_deeds(t["trans_main"], ["FIPS", "LoadID"]))
+    return indexes.repeat_sales_index(pairs, D.current_deeds(t["trans_main"], ["FIPS", "LoadID"]))
 
 
 def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest earlier sales within a year in the same ZIP code, for 2019 sales."""
-    from parcelflow.operators.spatial import comparable_sales as run, parcel_points
-    from pyspark.sql import functions as F
     t = load(spark, data_dir, "trans_main", "trans_property", "asmt_main")
     s = D.sales(t["trans_main"], t["trans_property"])
     s = s.where(F.col("price").isNotNull() & F.col("sale_date").isNotNull() & F.col("region").isNotNull())
-    cands = s.join(parcel_points(t["asmt_main"]), "ImportParcelID").select(
+    cands = s.join(spatial.parcel_points(t["asmt_main"]), "ImportParcelID").select(
         "TransId", "ImportParcelID", "region", "sale_date", "lat", "lon")
-    return run(cands)
+    return spatial.comparable_sales(cands)
 
 
 def hedonic_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted prices of 2018-2019 sales from a model fitted on earlier sales."""
-    from parcelflow.operators.models import hedonic_price_model as run
     t = load(spark, data_dir, "asmt_main", "asmt_building")
-    return run(_sales(spark, data_dir), t["asmt_main"], t["asmt_building"])
+    return models.hedonic_price_model(_sales(spark, data_dir), t["asmt_main"], t["asmt_building"])
 
 
 def price_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Robust score of how unusual each priced sale is given its property and ZIP code."""
-    from parcelflow.operators.models import price_anomaly_scores as run
     t = load(spark, data_dir, "asmt_main", "asmt_building")
-    return run(_sales(spark, data_dir), t["asmt_main"], t["asmt_building"])
+    return models.price_anomaly_scores(_sales(spark, data_dir), t["asmt_main"], t["asmt_building"])
 
 
 def year_built_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated construction year for buildings delivered without one."""
-    from parcelflow.operators.models import year_built_imputation as run
     t = load(spark, data_dir, "asmt_main", "asmt_building")
-    return run(t["asmt_building"], t["asmt_main"])
+    return models.year_built_imputation(t["asmt_building"], t["asmt_main"])
 
 
 def spatial_parcel_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbourhood clusters of parcels by location."""
-    from parcelflow.operators.models import spatial_parcel_clusters as run
-    return run(load(spark, data_dir, "asmt_main")["asmt_main"])
+    return models.spatial_parcel_clusters(load(spark, data_dir, "asmt_main")["asmt_main"])

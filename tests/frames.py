@@ -1,8 +1,6 @@
 """Small hand-built staged tables for tests.  Columns not given are null; ``_ord`` is
 the row's position in the list, as it would be read from a delivered file."""
 
-from pyspark.sql import functions as F
-
 from parcelflow import schema as S
 
 BIGINT = {"ImportParcelID", "TaxYear", "NoOfBuildings", "BuildingOrImprovementNumber", "YearBuilt",
