@@ -4,8 +4,10 @@ Each deed links its parcels to the deed's smallest parcel (a star, never all pai
 then labels propagate: every round each parcel takes the smallest label across its
 edges and then the label of its label (pointer jumping), which halves path lengths and
 converges in a number of rounds logarithmic in the component diameter.  Each round's
-labels are checkpointed to the shared checkpoint folder, so lineage stays one round
-long and a lost executor costs at most one round.
+labels are written as a table in a fresh folder below the shared checkpoint root and
+read back, so lineage stays one round long, a lost executor costs at most one round,
+and size estimates come from the files (a checkpoint would carry the estimate of the
+self-join forward and let it grow without bound).
 """
 
 from __future__ import annotations
@@ -13,20 +15,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.session import checkpoint_root
+from parcelflow.session import fresh_dir
 
 
 def connected_parcels(trans_property: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``ImportParcelID, group_id, group_size``: group_id is the component's smallest parcel."""
     spark = trans_property.sparkSession
-    checkpoint_root(spark)
+    work = fresh_dir(spark, "connected_parcels")
+
+    def table(df, name):
+        df.write.mode("overwrite").parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
     named = (trans_property.where(F.col("ImportParcelID").isNotNull())
              .select("TransId", F.col("ImportParcelID").alias("p")).distinct())
     roots = named.groupBy("TransId").agg(F.min("p").alias("root"))
-    edges = (named.join(roots, "TransId").where(F.col("p") != F.col("root"))
-             .select(F.col("p").alias("src"), F.col("root").alias("dst")).distinct().checkpoint())
-    labels = named.select(F.col("p").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    edges = table(named.join(roots, "TransId").where(F.col("p") != F.col("root"))
+                  .select(F.col("p").alias("src"), F.col("root").alias("dst")).distinct(), "edges")
+    labels = table(named.select(F.col("p").alias("node")).distinct().withColumn("label", F.col("node")), "round-0")
+    for i in range(1, max_rounds + 1):
         a, b = labels.alias("a"), labels.alias("b")
         across = (edges.join(a, F.col("src") == F.col("a.node")).join(b, F.col("dst") == F.col("b.node"))
                   .select("src", "dst", F.least("a.label", "b.label").alias("m")))
@@ -36,9 +43,9 @@ def connected_parcels(trans_property: DataFrame, max_rounds: int = 64) -> DataFr
         hooked = (labels.join(offers, "node", "left")
                   .select("node", F.least("label", F.coalesce("m", "label")).alias("label")))
         h1, h2 = hooked.alias("h1"), hooked.alias("h2")
-        jumped = (h1.join(h2, F.col("h1.label") == F.col("h2.node"))
-                  .select(F.col("h1.node").alias("node"), F.least("h1.label", "h2.label").alias("label"))
-                  .checkpoint())
+        jumped = table(h1.join(h2, F.col("h1.label") == F.col("h2.node"))
+                       .select(F.col("h1.node").alias("node"), F.least("h1.label", "h2.label").alias("label")),
+                       f"round-{i}")
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
