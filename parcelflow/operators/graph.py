@@ -24,7 +24,7 @@ def connected_parcels(trans_property: DataFrame, max_rounds: int = 64) -> DataFr
     work = fresh_dir(spark, "connected_parcels")
 
     def table(df, name):
-        df.write.mode("overwrite").parquet(f"{work}/{name}")
+        df.write.mode("errorifexists").parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
     named = (trans_property.where(F.col("ImportParcelID").isNotNull())

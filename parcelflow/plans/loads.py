@@ -8,9 +8,11 @@ and the log entry simply rewrites the same version.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from parcelflow import schema as S
 from parcelflow.operators import parcel_sales as P
@@ -19,6 +21,7 @@ from parcelflow.plans.common import load
 from parcelflow.session import fresh_dir
 from parcelflow.sources.sinks import read_regions, write_regions
 from parcelflow.sources.tables import ORD
+from parcelflow.sources.versions import VersionLog
 
 LOG_SCHEMA = "version int, LoadID bigint"
 
@@ -50,16 +53,18 @@ def _commit(spark, path, version, loads):
 
 
 class DeedTable:
-    """A deed table keyed by ``TransId`` stored as versioned Parquet snapshots below ``path``.
+    """A deed table keyed by ``TransId`` stored as write-once Parquet snapshots below ``path``.
 
     ``merge`` applies deliveries: a row replaces the stored row of its TransId unless
     the stored ``LoadID`` is higher; among equal loads the later delivery wins.  One
     hash aggregate (``max_by`` over ``(LoadID, arrival, _ord)``) does the merge, so a
-    delivery of any size is a single shuffle of new and stored rows by TransId.
+    delivery of any size is a single shuffle of new and stored rows by TransId.  The
+    applied load IDs are logged after the snapshot commits, so a rerun skips them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
+        self.snapshots = VersionLog(spark, f"{self.path}/snapshots")
 
     def version(self) -> int:
         v = _read_log(self.spark, self.path).agg(F.max("version")).collect()[0][0]
@@ -67,9 +72,7 @@ class DeedTable:
 
     def current(self) -> DataFrame:
         v = self.version()
-        if v == 0:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v={v}")
+        return None if v == 0 else self.snapshots.read(v)
 
     def merge(self, deliveries: DataFrame) -> int:
         """Apply the loads of ``deliveries`` (trans_main rows with ``_ord``) not applied yet."""
@@ -83,7 +86,7 @@ class DeedTable:
         latest = F.max_by(F.struct(*[c for c in cols if c != "TransId"], ORD),
                           F.struct("LoadID", "_arrival", ORD))
         merged = rows.groupBy("TransId").agg(latest.alias("_d")).select("TransId", "_d.*")
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        self.snapshots.write(merged, version)
         _commit(self.spark, self.path, version, loads)
         return version
 
@@ -118,13 +121,14 @@ class ParcelSalesStore:
     def __init__(self, spark: SparkSession, path: str, assessor: dict, regions: DataFrame):
         self.spark, self.path, self.assessor, self.regions = spark, path.rstrip("/"), assessor, regions
 
-    def _deeds(self, name: str, schema) -> DataFrame:
-        try:
-            return (self.spark.read.schema(schema).parquet(f"{self.path}/{name}").drop("_step"))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+    def _deeds(self, name: str, schema, version: int) -> DataFrame:
+        """Accumulated rows of committed steps plus this step's attempt."""
+        log = _read_log(self.spark, self.path).select(F.col("version").alias("_step")).distinct()
+        rows = self.spark.read.schema(_with_field(schema, "attempt", StringType())).parquet(f"{self.path}/{name}")
+        committed = rows.join(log.unionByName(self.spark.createDataFrame([(version,)], "_step int")), "_step", "left_semi")
+        # A step replayed after a failure may have left an extra attempt: keep one per step.
+        first = committed.groupBy("_step").agg(F.min("attempt").alias("attempt"))
+        return committed.join(first, ["_step", "attempt"], "left_semi").drop("_step", "attempt")
 
     def apply(self, trans_main: DataFrame, trans_property: DataFrame):
         """Apply pending loads of the given deliveries; returns the regions rebuilt (or [])."""
@@ -135,16 +139,17 @@ class ParcelSalesStore:
         new_tm = trans_main.where(F.col("LoadID").isin(loads))
         new_tp = trans_property.where(F.col("LoadID").isin(loads))
         for name, df in (("trans_main", new_tm), ("trans_property", new_tp)):
-            (df.withColumn("_step", F.lit(version)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("_step").parquet(f"{self.path}/{name}"))
-        all_tm = self._deeds("trans_main", _with_field(new_tm.schema, "_step", IntegerType()))
-        all_tp = self._deeds("trans_property", _with_field(new_tp.schema, "_step", IntegerType()))
+            # One new folder per attempt; the log names the committed ones.
+            df.withColumn("_step", F.lit(version)).write.mode("errorifexists").parquet(
+                f"{self.path}/{name}/attempt={uuid.uuid4().hex}")
+        all_tm = self._deeds("trans_main", _with_field(new_tm.schema, "_step", IntegerType()), version)
+        all_tp = self._deeds("trans_property", _with_field(new_tp.schema, "_step", IntegerType()), version)
         touched_ids = new_tm.select("TransId").distinct()
         zips = (new_tp.select(F.col("PropertyZip").alias("region"))
                 .unionByName(all_tp.join(touched_ids, "TransId", "left_semi").select(F.col("PropertyZip").alias("region"))))
         touched = self.regions.join(zips.where(F.col("region").isNotNull()).distinct(), "region", "left_semi")
-        touched_path = f"{self.path}/_touched/{version}"
-        touched.write.mode("overwrite").parquet(touched_path)
+        touched_path = f"{self.path}/_touched/{version}-{uuid.uuid4().hex}"
+        touched.write.mode("errorifexists").parquet(touched_path)
         touched = self.spark.read.parquet(touched_path)
         tables = dict(self.assessor, trans_main=all_tm, trans_property=all_tp)
         rebuilt = P.drop_ordinals(P.assemble(tables, touched)["parcel_sales"])

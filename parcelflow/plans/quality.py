@@ -86,5 +86,5 @@ def region_request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue of ZIP codes in the roll with property counts, stored for later runs."""
     out = fresh_dir(spark, "region_catalogue") + "/catalogue.parquet"
-    Q.distinct_regions(load(spark, data_dir, "asmt_main")["asmt_main"]).write.mode("overwrite").parquet(out)
+    Q.distinct_regions(load(spark, data_dir, "asmt_main")["asmt_main"]).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)

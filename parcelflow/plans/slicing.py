@@ -70,7 +70,7 @@ def slice_by_region_to(spark: SparkSession, tables: dict, regions: DataFrame, ou
     if resume:
         pending = pending.join(finished_regions(spark, out_dir), "region", "left_anti")
     pending_path = f"{out_dir}/_runs/{run_id}"
-    pending.write.mode("overwrite").parquet(pending_path)
+    pending.write.mode("errorifexists").parquet(pending_path)
     pending = spark.read.parquet(pending_path)
     def writer(name, df):
         data = df.drop(*[c for c in df.columns if c.startswith("_ord")])

@@ -58,8 +58,11 @@ def union_batches(frames) -> DataFrame:
 
 
 def stage_table(df: DataFrame, path: str, max_records_per_file: int | None = 1_000_000) -> None:
-    """Write a parsed table as Parquet files of bounded row count, ``_ord`` included."""
-    writer = df.write.mode("overwrite")
+    """Write a parsed table as Parquet files of bounded row count, ``_ord`` included.
+
+    ``path`` must not exist yet: staging never replaces data it did not write.
+    """
+    writer = df.write.mode("errorifexists")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.parquet(path)

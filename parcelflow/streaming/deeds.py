@@ -6,9 +6,9 @@ the micro-batch id, then the file's modification time and path, then the row's
 position in its file (``_metadata``), so ties among equal loads resolve exactly as in
 a batch read.
 
-* ``deed_upsert`` and ``first_delivery`` use ``foreachBatch``: each batch writes a
-  result keyed by its batch id (a snapshot version, or a batch partition), so a batch
-  replayed after a failure rewrites the same files and nothing is applied twice.
+* ``deed_upsert`` and ``first_delivery`` use ``foreachBatch``: each batch writes a new
+  write-once version keyed by its batch id (``sources.versions``), so a batch replayed
+  after a failure writes an identical version and nothing is applied twice.
 * ``monthly_recordings`` and ``zip_property_counts`` use Spark's own streaming
   de-duplication and aggregation state, checkpointed with the query.
 """
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from parcelflow import schema as S
 from parcelflow.functions import iso_date, month_index
+from parcelflow.sources.versions import VersionLog
 
 ARRIVAL = "_arrival"
 
@@ -43,16 +44,6 @@ def _run(query_writer, checkpoint: str):
     return query
 
 
-def _read_or_none(spark, path, schema=None):
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
 def deed_upsert(spark: SparkSession, source_dir: str, state_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Keep a deed table keyed by TransId current as deliveries stream in.
 
@@ -61,21 +52,19 @@ def deed_upsert(spark: SparkSession, source_dir: str, state_dir: str, files_per_
     winning ties.  Returns the latest snapshot after the stream is drained.
     """
     cols = S.TRANS_MAIN_ALL_COLUMNS
-    tables = f"{state_dir}/table"
+    snapshots = VersionLog(spark, f"{state_dir}/table")
 
     def merge(batch: DataFrame, batch_id: int):
         new = _arrival(batch, batch_id).select(*cols, ARRIVAL)
-        previous = _read_or_none(spark, f"{tables}/v={batch_id}") if batch_id > 0 else None
+        previous = snapshots.read(batch_id) if batch_id > 0 else None
         rows = new if previous is None else previous.unionByName(new)
         latest = F.max_by(F.struct(*[c for c in cols if c != "TransId"], ARRIVAL), F.struct("LoadID", ARRIVAL))
         merged = rows.groupBy("TransId").agg(latest.alias("_d")).select("TransId", "_d.*")
-        merged.write.mode("overwrite").parquet(f"{tables}/v={batch_id + 1}")
-        spark.createDataFrame([(batch_id + 1,)], "version long").write.mode("append").parquet(f"{state_dir}/_versions")
+        snapshots.write(merged, batch_id + 1)
 
     stream = deliveries(spark, source_dir, _schema(spark, source_dir), files_per_trigger)
-    _run(stream.writeStream.foreachBatch(merge), f"{state_dir}/_checkpoint")
-    version = spark.read.parquet(f"{state_dir}/_versions").agg(F.max("version")).collect()[0][0]
-    return spark.read.parquet(f"{tables}/v={version}").select(*cols)
+    _run(stream.writeStream.foreachBatch(merge), f"{state_dir}/checkpoint")
+    return snapshots.read().select(*cols)
 
 
 def first_delivery(spark: SparkSession, source_dir: str, state_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -86,26 +75,26 @@ def first_delivery(spark: SparkSession, source_dir: str, state_dir: str, files_p
     to partition ``_batch=b``.
     """
     cols = S.TRANS_MAIN_ALL_COLUMNS
-    out = f"{state_dir}/passed"
+    passed = VersionLog(spark, f"{state_dir}/passed")
 
     def step(batch: DataFrame, batch_id: int):
         rows = _arrival(batch, batch_id)
         first = rows.groupBy("TransId").agg(
             F.min_by(F.struct(*[c for c in cols if c != "TransId"]), ARRIVAL).alias("_d")).select("TransId", "_d.*")
-        seen = _read_or_none(spark, out)
+        seen = passed.read_upto(batch_id)
         if seen is not None:
-            first = first.join(seen.where(F.col("_batch") < batch_id).select("TransId"), "TransId", "left_anti")
-        (first.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(out))
+            first = first.join(seen.select("TransId"), "TransId", "left_anti")
+        passed.write(first, batch_id + 1)
 
     stream = deliveries(spark, source_dir, _schema(spark, source_dir), files_per_trigger)
-    _run(stream.writeStream.foreachBatch(step), f"{state_dir}/_checkpoint")
-    return spark.read.parquet(out).select(*cols)
+    _run(stream.writeStream.foreachBatch(step), f"{state_dir}/checkpoint")
+    return passed.read_upto(passed.latest_version()).select(*cols)
 
 
-def _overwrite_result(path: str):
+def _complete_result(log: VersionLog):
+    """foreachBatch sink for complete-mode output: each batch's full result is a version."""
     def write(batch: DataFrame, batch_id: int):
-        batch.write.mode("overwrite").parquet(path)
+        log.write(batch, batch_id + 1)
     return write
 
 
@@ -125,11 +114,12 @@ def monthly_recordings(spark: SparkSession, source_dir: str, state_dir: str, fir
     accepted = (F.col("LoadID") == first_load) | (F.col("lag_months") <= max_lag_months)
     counts = (dated.where(accepted).select("FIPS", "month", "TransId").dropDuplicates()
               .groupBy("FIPS", "month").agg(F.count(F.lit(1)).alias("deeds")))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_result(f"{state_dir}/counts")),
-         f"{state_dir}/_checkpoint_counts")
+    results = VersionLog(spark, f"{state_dir}/counts")
+    _run(counts.writeStream.outputMode("complete").foreachBatch(_complete_result(results)),
+         f"{state_dir}/checkpoint_counts")
     late = dated.where(~accepted).select(*S.TRANS_MAIN_ALL_COLUMNS, "lag_months")
-    _run(late.writeStream.format("parquet").option("path", f"{state_dir}/late"), f"{state_dir}/_checkpoint_late")
-    return spark.read.parquet(f"{state_dir}/counts")
+    _run(late.writeStream.format("parquet").option("path", f"{state_dir}/late"), f"{state_dir}/checkpoint_late")
+    return results.read()
 
 
 def zip_property_counts(spark: SparkSession, source_dir: str, state_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -138,12 +128,12 @@ def zip_property_counts(spark: SparkSession, source_dir: str, state_dir: str, fi
     rows = stream.groupBy(F.col("PropertyZip").alias("region")).agg(F.count(F.lit(1)).alias("property_rows"))
     deeds = (stream.select(F.col("PropertyZip").alias("region"), "TransId").dropDuplicates()
              .groupBy("region").agg(F.count(F.lit(1)).alias("deeds")))
-    _run(rows.writeStream.outputMode("complete").foreachBatch(_overwrite_result(f"{state_dir}/rows")),
-         f"{state_dir}/_checkpoint_rows")
-    _run(deeds.writeStream.outputMode("complete").foreachBatch(_overwrite_result(f"{state_dir}/deeds")),
-         f"{state_dir}/_checkpoint_deeds")
-    r = spark.read.parquet(f"{state_dir}/rows")
-    n = spark.read.parquet(f"{state_dir}/deeds")
+    row_log, deed_log = VersionLog(spark, f"{state_dir}/rows"), VersionLog(spark, f"{state_dir}/deeds")
+    _run(rows.writeStream.outputMode("complete").foreachBatch(_complete_result(row_log)),
+         f"{state_dir}/checkpoint_rows")
+    _run(deeds.writeStream.outputMode("complete").foreachBatch(_complete_result(deed_log)),
+         f"{state_dir}/checkpoint_deeds")
+    r, n = row_log.read(), deed_log.read()
     joined = r.join(n, r["region"].eqNullSafe(n["region"]), "full")
     return joined.select(F.coalesce(r["region"], n["region"]).alias("region"),
                          F.coalesce("property_rows", F.lit(0)).alias("property_rows"),
