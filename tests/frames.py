@@ -26,7 +26,10 @@ def frame(spark, table, given, rows):
 
 
 def golden(spark):
-    """The hand-worked case: region 33101, with a parcel in another region (R4)."""
+    """The hand-worked case: region 33101, with a parcel in another region (R4).
+
+    Every parcel, deed, coordinate and code here is made up for the test.
+    """
     t = {
         "asmt_main": frame(spark, "asmt_main",
                            ["RowID", "ImportParcelID", "PropertyZip", "PropertyAddressLatitude", "PropertyAddressLongitude"],

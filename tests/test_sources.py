@@ -25,6 +25,7 @@ def test_text_members_round_trip(spark, sf001, tmp_path):
 
 def test_region_list_csv_keeps_leading_zeros(spark, tmp_path):
     path = tmp_path / "zipcode_clean.csv"
+    # A made-up request list with the usual spreadsheet damage.
     path.write_text("zipcode,desk\n02134,a\n2134,b\n 33101 ,c\nZIP?,d\n,e\n")
     regions = sorted(r.region for r in read_region_list(spark, str(path)).collect())
     assert regions == ["02134", "33101"]
