@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions import iso_date, month_index, price, to_decimal
 from parcelflow.operators.deeds import current_deeds, priced_dated
+from parcelflow.operators.sequence import exact_quantile
 
 
 def _median(col: str) -> F.Column:
@@ -62,7 +63,9 @@ def top_zip_sales_volume(sale_df: DataFrame, top: int = 10) -> DataFrame:
 
 def price_outliers_by_zip(sale_df: DataFrame, factor: float = 10.0) -> DataFrame:
     s = sale_df.where(F.col("price").isNotNull() & F.col("region").isNotNull())
-    medians = s.groupBy("region").agg(_median("price").cast("decimal(18,2)").alias("zip_median"))
+    # The hot ZIP code's prices are ranked split across tasks, not held in one.
+    medians = exact_quantile(s, ["region"], "price", 0.5, "zip_median").withColumn(
+        "zip_median", F.col("zip_median").cast("decimal(18,2)"))
     flagged = (s.join(medians, "region")
                .where((F.col("price") > F.col("zip_median") * factor)
                       | (F.col("price") < F.col("zip_median") / factor)))

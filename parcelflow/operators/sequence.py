@@ -35,3 +35,30 @@ def sequence_number(df: DataFrame, keys, order, name: str, partitions: int | Non
     numbered = placed.join(runs.select("_pid", *keys, "_first", "_offset"), ["_pid", *keys])
     return numbered.withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long")).drop(
         "_pid", "_pos", "_first", "_offset")
+
+
+def exact_quantile(df: DataFrame, keys, value: str, q: float, name: str, partitions: int | None = None) -> DataFrame:
+    """Per ``keys`` group, the ceil(q * n)-th smallest ``value`` (nulls ignored), exactly.
+
+    Rows are first counted per ``(keys, value)``; those counts are range-partitioned on
+    ``(keys, value)``, so a group with very many distinct values is split across tasks,
+    and each task's running count starts from the counts of the same group in earlier
+    partitions (one row per partition and group).  The answer is the first value whose
+    running count reaches the target rank.  Keys must be non-null.
+    """
+    keys = list(keys)
+    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = (df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_w")))
+    checkpoint_root(df.sparkSession)
+    placed = (counts.repartitionByRange(parts, *[F.col(k) for k in keys], F.col(value))
+              .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    per_part = placed.groupBy("_pid", *keys).agg(F.sum("_w").alias("_s"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    per_part = per_part.withColumn("_offset", F.coalesce(F.sum("_s").over(before), F.lit(0)))
+    totals = per_part.groupBy(*keys).agg(F.sum("_s").alias("_n"))
+    running = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    cum = (placed.join(per_part.select("_pid", *keys, "_offset"), ["_pid", *keys])
+           .withColumn("_cum", F.col("_offset") + F.sum("_w").over(running))
+           .join(totals, keys)
+           .where(F.col("_cum") >= F.ceil(F.col("_n") * q)))
+    return cum.groupBy(*keys).agg(F.min(value).alias(name))
