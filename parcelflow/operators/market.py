@@ -81,8 +81,9 @@ def effective_tax_rate_by_zip(sale_df: DataFrame, asmt_main: DataFrame) -> DataF
              .select("ImportParcelID", F.col("PropertyZip").alias("zip"), "tax"))
     pairs = recent.select("ImportParcelID", "price").join(bills, "ImportParcelID")
     rate = F.col("tax").cast("double") / F.col("price").cast("double")
-    return (pairs.withColumn("rate", rate).groupBy(F.col("zip").alias("region"))
-            .agg(F.count(F.lit(1)).alias("pairs"), _median("rate").alias("median_rate")))
+    rates = pairs.select(F.col("zip").alias("region"), rate.alias("rate"))
+    counts = rates.groupBy("region").agg(F.count(F.lit(1)).alias("pairs"))
+    return counts.join(exact_quantile(rates, ["region"], "rate", 0.5, "median_rate"), "region")
 
 
 def latest_sale_per_parcel(sale_df: DataFrame) -> DataFrame:
