@@ -1,9 +1,9 @@
 """Market analytics over sales: volumes, price statistics, outliers, repeat sales and
 tax rates.
 
-Exact medians use ``percentile_disc``, whose buffer holds one count per distinct value
-of a group and merges partially before the shuffle, so a hot ZIP code holding a tenth
-of all sales is never gathered as rows in one task.  Per-parcel orderings use windows
+Exact medians use ``sequence.exact_quantile``: prices are counted per (ZIP, price) and
+ranked split across tasks, so a hot ZIP code holding a tenth of all sales is never
+gathered into one task, neither as rows nor as its distinct prices.  Per-parcel orderings use windows
 partitioned by parcel; a parcel's history is small even for condominium masters.
 """
 
@@ -14,12 +14,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions import iso_date, month_index, price, to_decimal
 from parcelflow.operators.deeds import current_deeds, priced_dated
-from parcelflow.operators.sequence import exact_quantile
-
-
-def _median(col: str) -> F.Column:
-    """Aggregate: the ceil(n/2)-th smallest value of a group."""
-    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{col}`)")
+from parcelflow.operators.sequence import exact_quantile, join_on_keys
 
 
 def sales_per_county_month(trans_main: DataFrame) -> DataFrame:
@@ -44,13 +39,16 @@ def nondisclosure_share(trans_main: DataFrame) -> DataFrame:
 
 
 def zip_year_price_stats(sale_df: DataFrame) -> DataFrame:
-    s = priced_dated(sale_df)
-    return (s.groupBy("region", F.year("sale_date").alias("year"))
-            .agg(F.count(F.lit(1)).alias("sales"),
-                 _median("price").cast("decimal(18,2)").alias("median_price"),
-                 F.avg(F.col("price").cast("double")).alias("mean_price"),
-                 F.min("price").alias("min_price"),
-                 F.max("price").alias("max_price")))
+    s = priced_dated(sale_df).withColumn("year", F.year("sale_date"))
+    stats = (s.groupBy("region", "year")
+             .agg(F.count(F.lit(1)).alias("sales"),
+                  F.avg(F.col("price").cast("double")).alias("mean_price"),
+                  F.min("price").alias("min_price"),
+                  F.max("price").alias("max_price")))
+    medians = exact_quantile(s, ["region", "year"], "price", 0.5, "median_price")
+    out = join_on_keys(stats, medians, ["region", "year"])
+    return out.select("region", "year", "sales", F.col("median_price").cast("decimal(18,2)").alias("median_price"),
+                      "mean_price", "min_price", "max_price")
 
 
 def top_zip_sales_volume(sale_df: DataFrame, top: int = 10) -> DataFrame:
@@ -149,9 +147,9 @@ def price_per_sqft_by_zip(sale_df: DataFrame, asmt_main: DataFrame, asmt_buildin
     areas = (owners.join(buildings, "RowID").groupBy("ImportParcelID")
              .agg(F.sum("area").alias("area")).where(F.col("area") > 0))
     s = sale_df.where(F.col("price").isNotNull()).join(areas, "ImportParcelID")
-    ppsf = F.col("price").cast("double") / F.col("area")
-    return (s.withColumn("ppsf", ppsf).groupBy("region")
-            .agg(F.count(F.lit(1)).alias("sales"), _median("ppsf").alias("median_ppsf")))
+    x = s.withColumn("ppsf", F.col("price").cast("double") / F.col("area"))
+    counts = x.groupBy("region").agg(F.count(F.lit(1)).alias("sales"))
+    return join_on_keys(counts, exact_quantile(x, ["region"], "ppsf", 0.5, "median_ppsf"), ["region"])
 
 
 def assessor_deed_sale_agreement(asmt_sale: DataFrame, asmt_main: DataFrame, sale_df: DataFrame) -> DataFrame:

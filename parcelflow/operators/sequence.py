@@ -44,21 +44,30 @@ def exact_quantile(df: DataFrame, keys, value: str, q: float, name: str, partiti
     ``(keys, value)``, so a group with very many distinct values is split across tasks,
     and each task's running count starts from the counts of the same group in earlier
     partitions (one row per partition and group).  The answer is the first value whose
-    running count reaches the target rank.  Keys must be non-null.
+    running count reaches the target rank.  The keys travel as one struct, so a null key
+    is a group of its own.
     """
     keys = list(keys)
     parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = (df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_w")))
+    counts = (df.where(F.col(value).isNotNull()).groupBy(F.struct(*keys).alias("_key"), value)
+              .agg(F.count(F.lit(1)).alias("_w")))
     checkpoint_root(df.sparkSession)
-    placed = (counts.repartitionByRange(parts, *[F.col(k) for k in keys], F.col(value))
+    placed = (counts.repartitionByRange(parts, F.col("_key"), F.col(value))
               .withColumn("_pid", F.spark_partition_id()).checkpoint())
-    per_part = placed.groupBy("_pid", *keys).agg(F.sum("_w").alias("_s"))
-    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    per_part = placed.groupBy("_pid", "_key").agg(F.sum("_w").alias("_s"))
+    before = Window.partitionBy("_key").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     per_part = per_part.withColumn("_offset", F.coalesce(F.sum("_s").over(before), F.lit(0)))
-    totals = per_part.groupBy(*keys).agg(F.sum("_s").alias("_n"))
-    running = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    cum = (placed.join(per_part.select("_pid", *keys, "_offset"), ["_pid", *keys])
+    totals = per_part.groupBy("_key").agg(F.sum("_s").alias("_n"))
+    running = Window.partitionBy("_pid", "_key").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    cum = (placed.join(per_part.select("_pid", "_key", "_offset"), ["_pid", "_key"])
            .withColumn("_cum", F.col("_offset") + F.sum("_w").over(running))
-           .join(totals, keys)
+           .join(totals, "_key")
            .where(F.col("_cum") >= F.ceil(F.col("_n") * q)))
-    return cum.groupBy(*keys).agg(F.min(value).alias(name))
+    return cum.groupBy("_key").agg(F.min(value).alias(name)).select("_key.*", name)
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, keys) -> DataFrame:
+    """Inner join on ``keys`` where a null key equals a null key."""
+    cond = [left[k].eqNullSafe(right[k]) for k in keys]
+    joined = left.join(right, cond)
+    return joined.select(*[left[c] for c in left.columns], *[right[c] for c in right.columns if c not in keys])

@@ -25,7 +25,8 @@ def test_exact_quantile_matches_percentile_disc(spark):
 
     hot = spark.range(0, 6000).select(F.lit("hot").alias("k"), ((F.col("id") * 7919) % 4001).alias("v"))
     cold = spark.range(0, 900).select((F.col("id") % 40).cast("string").alias("k"), (F.col("id") % 13).alias("v"))
-    df = hot.unionByName(cold).unionByName(spark.createDataFrame([("hot", None)], "k string, v long"))
+    df = (hot.unionByName(cold).unionByName(spark.createDataFrame([("hot", None)], "k string, v long"))
+          .unionByName(spark.createDataFrame([(None, 5), (None, 3), (None, 9)], "k string, v long")))
     for q in (0.25, 0.5, 0.75):
         got = exact_quantile(df, ["k"], "v", q, "m", partitions=16)
         want = df.groupBy("k").agg(F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY v)").alias("m"))
