@@ -1,56 +1,66 @@
-"""Connected groups of parcels conveyed together on deeds.
-
-Each deed links its parcels to the deed's smallest parcel (a star, never all pairs),
-then labels propagate: every round each parcel takes the smallest label across its
-edges and then the label of its label (pointer jumping), which halves path lengths and
-converges in a number of rounds logarithmic in the component diameter.  Each round's
-labels are written as a table in a fresh folder below the shared checkpoint root and
-read back, so lineage stays one round long, a lost executor costs at most one round,
-and size estimates come from the files (a checkpoint would carry the estimate of the
-self-join forward and let it grow without bound).
+"""Connected components of an edge table, and groups of parcels conveyed together.
+
+Components come from alternating star steps: a large-star step links every larger
+neighbour of a node to the smallest node it knows, a small-star step does the same for its
+smaller neighbours.  Both keep the components and end with every node linked to its
+component's smallest node, after few rounds even for long chains.  A node with very many
+neighbours is no hot spot: the smallest neighbour is a partially aggregated minimum, and
+adaptive execution splits the join that hands it out.  Each round's edges are written as a
+table below the shared checkpoint folder, so lineage stays one round long.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from parcelflow.session import fresh_dir
 
 
-def connected_parcels(trans_property: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``ImportParcelID, group_id, group_size``: group_id is the component's smallest parcel."""
-    spark = trans_property.sparkSession
-    work = fresh_dir(spark, "connected_parcels")
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``edges`` (``src, dst`` of one orderable type).
+
+    ``component`` is the smallest node reachable.  A row with ``src = dst`` names a node
+    without links; rows holding a null are ignored; repeated rows change nothing.
+    """
+    spark = edges.sparkSession
+    work = fresh_dir(spark, "components")
+    edges = edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL")
+    edges.write.mode("errorifexists").parquet(f"{work}/given")
+    given = spark.read.parquet(f"{work}/given")
+    links, before, step = given.where("src != dst"), None, 0
+    while True:
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        least = both.groupBy("src").agg(F.min("dst").alias("m"))
+        large = (both.where("dst > src").join(least, "src")
+                 .select(F.col("dst").alias("src"), F.least("src", "m").alias("dst")).distinct())
+        least = large.groupBy("src").agg(F.min("dst").alias("m"))
+        small = (large.join(least, "src")
+                 .select(F.explode(F.array(F.struct("src", F.col("m").alias("dst")),
+                                           F.struct(F.col("dst").alias("src"), F.col("m").alias("dst")))).alias("e"))
+                 .select("e.*").where("src != dst").distinct())
+        seen = Observation()
+        small.observe(seen, F.count(F.lit(1)).alias("n"), F.expr("bit_xor(xxhash64(src, dst))").alias("sum")
+                      ).write.mode("errorifexists").parquet(f"{work}/links-{step}")
+        links = spark.read.parquet(f"{work}/links-{step}")
+        now = (seen.get["n"], seen.get["sum"])
+        if now == before or now[0] == 0:
+            break
+        before, step = now, step + 1
+    nodes = given.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    return nodes.join(links.select(F.col("src").alias("node"), "dst"), "node", "left").select(
+        "node", F.coalesce("dst", "node").alias("component"))
 
-    def table(df, name):
-        df.write.mode("errorifexists").parquet(f"{work}/{name}")
-        return spark.read.parquet(f"{work}/{name}")
 
+def connected_parcels(trans_property: DataFrame) -> DataFrame:
+    """``ImportParcelID, group_id, group_size``: group_id is the component's smallest parcel.
+
+    Each deed links its parcels to the deed's smallest parcel (a star, never all pairs).
+    """
     named = (trans_property.where(F.col("ImportParcelID").isNotNull())
-             .select("TransId", F.col("ImportParcelID").alias("p")).distinct())
-    roots = named.groupBy("TransId").agg(F.min("p").alias("root"))
-    edges = table(named.join(roots, "TransId").where(F.col("p") != F.col("root"))
-                  .select(F.col("p").alias("src"), F.col("root").alias("dst")).distinct(), "edges")
-    labels = table(named.select(F.col("p").alias("node")).distinct().withColumn("label", F.col("node")), "round-0")
-    for i in range(1, max_rounds + 1):
-        a, b = labels.alias("a"), labels.alias("b")
-        across = (edges.join(a, F.col("src") == F.col("a.node")).join(b, F.col("dst") == F.col("b.node"))
-                  .select("src", "dst", F.least("a.label", "b.label").alias("m")))
-        offers = (across.select(F.col("src").alias("node"), "m")
-                  .unionByName(across.select(F.col("dst").alias("node"), "m"))
-                  .groupBy("node").agg(F.min("m").alias("m")))
-        hooked = (labels.join(offers, "node", "left")
-                  .select("node", F.least("label", F.coalesce("m", "label")).alias("label")))
-        h1, h2 = hooked.alias("h1"), hooked.alias("h2")
-        jumped = table(h1.join(h2, F.col("h1.label") == F.col("h2.node"))
-                       .select(F.col("h1.node").alias("node"), F.least("h1.label", "h2.label").alias("label")),
-                       f"round-{i}")
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(F.col("node").alias("ImportParcelID"),
-                                              F.col("label").alias("group_id"), "group_size")
+             .select("TransId", F.col("ImportParcelID").alias("src")).distinct())
+    roots = named.groupBy("TransId").agg(F.min("src").alias("dst"))
+    groups = connected_components(named.join(roots, "TransId"))
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "component").select(F.col("node").alias("ImportParcelID"),
+                                                  F.col("component").alias("group_id"), "group_size")
