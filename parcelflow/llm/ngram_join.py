@@ -32,6 +32,8 @@ from parcelflow.operators.graph import connected_components
 from parcelflow.session import fresh_dir
 
 SKETCH_BITS = 512
+WIDE_BITS, WIDE_FROM = 8192, 800  # sets of so many shingles also have a wider sketch
+BROADCAST_ROWS = 500_000  # at most 16 bytes each: 8 MB
 LIST_BLOCK = 10_000  # sets of one index list compared in one task; longer lists take more tasks
 
 
@@ -46,22 +48,27 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([shingles.sum(dtype=np.uint64) + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
+def _parities(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """For each of ``bits`` classes of shingles whether their number is odd, packed."""
+    return np.packbits(np.bincount(shingles.view(np.int64) & (bits - 1), minlength=bits).astype(np.uint8) & 1)
+
+
 def _describe(batches: Iterator[pa.RecordBatch], percent: int, words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, ids, heads, sketches = [], [], [], []
+        sizes, ids, heads, sketches, wide = [], [], [], [], []
         for shingles in shingle_sets(batch.column(1), words):
             n = len(shingles)
             sizes.append(n)
             ids.append(_set_id(shingles))
             heads.append(shingles[: n + (-percent * n // 100) + 1].view(np.int64) if n else shingles.view(np.int64))
-            sketches.append(np.packbits(np.bincount(shingles.view(np.int64) & (SKETCH_BITS - 1),
-                                                    minlength=SKETCH_BITS).astype(np.uint8) & 1))
+            sketches.append(_parities(shingles, SKETCH_BITS))
+            wide.append(_parities(shingles, WIDE_BITS).tobytes() if n >= WIDE_FROM else None)
         ends = np.concatenate([[0], np.cumsum([len(h) for h in heads])]).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+            [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
              pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *heads]))),
-             _binary(np.array(sketches, np.uint8).reshape(-1, SKETCH_BITS // 8))],
-            ["doc_id", "n_shingles", "set_id", "head", "sketch"])
+             _binary(np.array(sketches, np.uint8).reshape(-1, SKETCH_BITS // 8)), pa.array(wide, pa.binary())],
+            ["doc_id", "digest", "n_shingles", "set_id", "head", "sketch", "wide"])
 
 
 def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -86,7 +93,10 @@ def _candidates(batches: Iterator[pa.RecordBatch], percent: int, nearest: bool)
         key, own, block, size, at, label = (table.column(i).to_numpy() for i in (0, 1, 2, 3, 4, 5))
         sketch = np.frombuffer(b"".join(table.column(6).to_pylist()), np.uint64).reshape(len(key), -1)
         across = table.column(7).to_numpy(zero_copy_only=False)
-        best = np.full(len(key), SKETCH_BITS + 1)
+        has_wide = table.column(8).is_valid().to_numpy()
+        row_of_wide = np.cumsum(has_wide) - 1
+        wide = np.frombuffer(b"".join(table.column(8).drop_null().to_pylist()), np.uint64).reshape(-1, WIDE_BITS // 64)
+        best = np.full(len(key), WIDE_BITS + 1)
         near = np.full(len(key), -1)
         left, step, found = np.arange(len(key)), 0, []
         while True:
@@ -105,6 +115,9 @@ def _candidates(batches: Iterator[pa.RecordBatch], percent: int, nearest: bool)
             a, b, most = left[ok], other[ok], most[ok]
             apart = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1)
             ok = apart <= most
+            big = np.flatnonzero(ok & has_wide[a] & has_wide[b])
+            apart[big] = np.bitwise_count(wide[row_of_wide[a[big]]] ^ wide[row_of_wide[b[big]]]).sum(axis=1)
+            ok = apart <= most
             a, b, apart = a[ok], b[ok], apart[ok]
             if not nearest:
                 found.append(np.stack([own[a], own[b]]))
@@ -120,19 +133,11 @@ def _candidates(batches: Iterator[pa.RecordBatch], percent: int, nearest: bool)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = list(shingle_sets(batch.column(1), words))
-        wanted = [_set_id(x) == i for x, i in zip(sets, batch.column(0).to_pylist())]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in sets], pa.binary())],
-                                         ["set_id", "shingles"]).filter(pa.array(wanted, pa.bool_()))
-
-
-def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], percent: int, words: int) -> Iterator[pa.RecordBatch]:
+    """The pairs ``a, b`` whose texts' shingle sets are similar enough."""
     for batch in batches:
         links = []
-        for x, y in zip(batch.column(2), batch.column(3)):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+        for x, y in zip(shingle_sets(batch.column(2), words), shingle_sets(batch.column(3), words)):
             both = np.sort(np.concatenate([x, y]))
             shared = int(np.count_nonzero(both[1:] == both[:-1]))
             links.append(100 * shared >= percent * (len(both) - shared))
@@ -146,8 +151,8 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = SHINGLE_WORD
     Two documents are linked when their shingle sets have a Jaccard similarity of at least
     ``percent``/100; ``component_id`` is the smallest id reachable over links.  A text with
     fewer than ``words`` words is one shingle; a null, empty or blank text has none, links
-    with nothing and is its own component.  Rows with a null id are left out, repeated ids
-    count as one document each time they occur, and other columns are ignored.
+    with nothing and is its own component.  Rows with a null id are left out, every
+    row of a repeated id is answered by its own text, and other columns are ignored.
     """
     spark = docs.sparkSession
     work = fresh_dir(spark, "similar_groups")
@@ -156,19 +161,20 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = SHINGLE_WORD
         df.write.mode("errorifexists").parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")
-                        ).where("doc_id IS NOT NULL")
+    texts = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+             .where("doc_id IS NOT NULL").withColumn("digest", F.xxhash64("text")))
     sets = table(texts.mapInArrow(partial(_describe, percent=percent, words=words),
-                                  "doc_id long, n_shingles long, set_id long, head array<long>, sketch binary"), "sets")
+                                  "doc_id long, digest long, n_shingles long, set_id long, head array<long>, sketch binary, wide binary"), "sets")
     # One document stands for all that have the same set.
-    first = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    first = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("doc_id", "digest")).alias("d")).select("set_id", "d.*")
     heads = sets.select("set_id", F.posexplode("head").alias("at", "shingle"))
     lists = heads.groupBy("shingle").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).where("lo != hi")
     entries = heads.join(lists.select("shingle"), "shingle").groupBy("shingle", "set_id").agg(F.first("at").alias("at"))
     entries = table(entries, "entries")
     long_lists = entries.groupBy("shingle").count().select(
         "shingle", F.ceil(F.col("count") / LIST_BLOCK).cast("int").alias("blocks")).where("blocks > 1")
-    sketches = sets.groupBy("set_id").agg(F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
+    sketches = sets.groupBy("set_id").agg(F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"),
+                                            F.first("wide").alias("wide"))
     blocks = F.coalesce("blocks", F.lit(1))
     own = F.expr("pmod(set_id, coalesce(blocks, 1))").cast("int")
 
@@ -181,28 +187,30 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = SHINGLE_WORD
                  .select(F.when(blocks == 1, F.col("shingle")).otherwise(
                              F.xxhash64("shingle", F.least("block", "with"), F.greatest("block", "with"))).alias("list"),
                          "set_id", "block", "size", F.col("at").cast("long").alias("at"), "label", "sketch",
-                         (F.col("with") != F.col("block")).alias("across")))
+                         (F.col("with") != F.col("block")).alias("across"), "wide"))
         found = (dealt.repartition("list").sortWithinPartitions("list", "at", "set_id")
                  .mapInArrow(partial(_candidates, percent=percent, nearest=labels is None), "a long, b long").distinct())
         return table(found, f"pairs-{name}")
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(first, "set_id")
-        full = table(texts.join(wanted, "doc_id").select("set_id", "text")
-                     .mapInArrow(partial(_full_sets, words=words), "set_id long, shingles binary")
-                     .dropDuplicates(["set_id"]), f"full-{name}")
         return table(pairs.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b").select("a", "b", "x", "y")
-                     .mapInArrow(partial(_compare, percent=percent), "src long, dst long"), f"links-{name}")
-
-    near = links(pairs(None, "near"), "near")
+                     .mapInArrow(partial(_compare, percent=percent, words=words), "src long, dst long"), f"links-{name}")
+
+    candidates = pairs(None, "near")
+    # A set with any candidate has its nearest among these pairs, so they name all texts needed.
+    wanted = table(candidates.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(first, "set_id"), "wanted")
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+    full = table(texts.join(wanted, ["doc_id", "digest"]).select("set_id", "text"), "texts")
+    near = links(candidates, "near")
     labels = connected_components(near).select(F.col("node").alias("set_id"), F.col("component").alias("label"))
     rest = links(pairs(labels, "rest"), "rest")
     # Sets become the smallest document that has them, so components take the smallest id.
     both = near.unionByName(rest)
-    ids = (both.join(first.toDF("src", "s"), "src").join(first.toDF("dst", "d"), "dst")
+    ids = (both.join(first.select(F.col("set_id").alias("src"), F.col("doc_id").alias("s")), "src").join(first.select(F.col("set_id").alias("dst"), F.col("doc_id").alias("d")), "dst")
            .select(F.col("s").alias("src"), F.col("d").alias("dst")))
     groups = connected_components(ids)
     return (sets.select("doc_id", "n_shingles", "set_id")
-            .join(first.withColumnRenamed("doc_id", "first_id"), "set_id", "left")
+            .join(first.select("set_id", F.col("doc_id").alias("first_id")), "set_id", "left")
             .join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id")))

@@ -57,5 +57,12 @@ def test_equals_brute_force(spark, monkeypatch):
     assert {tuple(r) for r in ngram_join.similar_groups(docs).collect()} == expected
 
 
+def test_repeated_ids_and_rows(spark):
+    a, b = "a b c d e f", "u v w x y z"
+    docs = spark.createDataFrame([(1, a), (1, b), (1, b), (2, b), (3, a), (None, a)], "doc_id long, text string")
+    got = sorted(tuple(r) for r in ngram_join.similar_groups(docs).collect())
+    assert got == [(1, 2, 1), (1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 2, 1)]
+
+
 def test_empty_table(spark):
     assert ngram_join.similar_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
