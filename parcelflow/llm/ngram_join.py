@@ -9,9 +9,10 @@ shingle finds every link.  Two relations keep the work small:
   positions of two entries add up to more than the sets may differ by, the rest of the list
   is skipped.  Entries that remain are compared by a 512-bit parity sketch, whose distance
   never exceeds the true difference: it drops pairs, never links.
-* Answers of a similar set.  First each set is compared with one or two sets per list, its
-  nearest there.  Sets found to be linked have one answer between them, so the second pass
-  skips all pairs inside such a group and looks only for links that lead out of it.
+* Answers of a similar set.  First each set is compared only with its nearest set in each
+  list.  Sets found to be linked have one answer between them, so later passes skip all pairs
+  inside such a group: each looks for the nearest set outside the own group, until no more
+  groups meet, and the last one compares every pair that is left.
 
 Sets are compared exactly before a pair counts as a link.  Identical sets share one entry.
 A list that holds very many sets is dealt out in blocks, a pair of blocks to a task.
@@ -32,7 +33,7 @@ from parcelflow.operators.graph import connected_components
 from parcelflow.session import fresh_dir
 
 SKETCH_BITS = 512
-WIDE_BITS, WIDE_FROM = 8192, 800  # sets of so many shingles also have a wider sketch
+WIDE_BITS, WIDE_FROM = 2048, 1000  # sets of so many shingles also have a wider sketch
 BROADCAST_ROWS = 500_000  # at most 16 bytes each: 8 MB
 LIST_BLOCK = 10_000  # sets of one index list compared in one task; longer lists take more tasks
 
@@ -88,7 +89,7 @@ def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _candidates(batches: Iterator[pa.RecordBatch], percent: int, nearest: bool) -> Iterator[pa.RecordBatch]:
-    """Pairs of each list that may be linked; with ``nearest`` one or two for each set."""
+    """Pairs of each list that may be linked; with ``nearest`` at most one for each set."""
     for table in _whole_lists(batches):
         key, own, block, size, at, label = (table.column(i).to_numpy() for i in (0, 1, 2, 3, 4, 5))
         sketch = np.frombuffer(b"".join(table.column(6).to_pylist()), np.uint64).reshape(len(key), -1)
@@ -178,7 +179,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = SHINGLE_WORD
     blocks = F.coalesce("blocks", F.lit(1))
     own = F.expr("pmod(set_id, coalesce(blocks, 1))").cast("int")
 
-    def pairs(labels: DataFrame | None, name: str) -> DataFrame:
+    def pairs(labels: DataFrame | None, nearest: bool, name: str) -> DataFrame:
         known = sketches if labels is None else sketches.join(labels, "set_id", "left")
         label = F.coalesce("label", "set_id") if labels is not None else F.col("set_id")
         dealt = (entries.join(long_lists, "shingle", "left").join(known, "set_id")
@@ -189,24 +190,29 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = SHINGLE_WORD
                          "set_id", "block", "size", F.col("at").cast("long").alias("at"), "label", "sketch",
                          (F.col("with") != F.col("block")).alias("across"), "wide"))
         found = (dealt.repartition("list").sortWithinPartitions("list", "at", "set_id")
-                 .mapInArrow(partial(_candidates, percent=percent, nearest=labels is None), "a long, b long").distinct())
+                 .mapInArrow(partial(_candidates, percent=percent, nearest=nearest), "a long, b long").distinct())
         return table(found, f"pairs-{name}")
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
         return table(pairs.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b").select("a", "b", "x", "y")
                      .mapInArrow(partial(_compare, percent=percent, words=words), "src long, dst long"), f"links-{name}")
 
-    candidates = pairs(None, "near")
+    candidates = pairs(None, True, "0")
     # A set with any candidate has its nearest among these pairs, so they name all texts needed.
     wanted = table(candidates.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(first, "set_id"), "wanted")
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
     full = table(texts.join(wanted, ["doc_id", "digest"]).select("set_id", "text"), "texts")
-    near = links(candidates, "near")
-    labels = connected_components(near).select(F.col("node").alias("set_id"), F.col("component").alias("label"))
-    rest = links(pairs(labels, "rest"), "rest")
+    both, step = links(candidates, "0"), 0
+    while True:
+        step += 1
+        labels = connected_components(both).select(F.col("node").alias("set_id"), F.col("component").alias("label"))
+        more = links(pairs(labels, True, f"{step}"), f"{step}")
+        if more.isEmpty():
+            break
+        both = both.unionByName(more)
+    both = both.unionByName(links(pairs(labels, False, "rest"), "rest"))
     # Sets become the smallest document that has them, so components take the smallest id.
-    both = near.unionByName(rest)
     ids = (both.join(first.select(F.col("set_id").alias("src"), F.col("doc_id").alias("s")), "src").join(first.select(F.col("set_id").alias("dst"), F.col("doc_id").alias("d")), "dst")
            .select(F.col("s").alias("src"), F.col("d").alias("dst")))
     groups = connected_components(ids)
