@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from parcelflow.llm.mixing import mix_plan
 from parcelflow.llm.ngram_join import similar_groups
 from parcelflow.sources.tables import table_path
 
@@ -15,3 +17,9 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by 5-word shingle sets that are at least 80% alike."""
     return similar_groups(_read(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix with source weights 1, 2, 3 takes."""
+    return mix_plan(_read(spark, data_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
