@@ -12,7 +12,7 @@ one is found as well.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -92,15 +92,16 @@ def banded_edits(passage: np.ndarray, text: np.ndarray, first: int, width: int)
     return int(costs.min())
 
 
-def _search(batches: Iterator[pa.RecordBatch], index: Index) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, rows = batch.column(0).to_pylist(), []
-        for first, data, offsets in text_slices(batch.column(1)):
+def _search(texts: pa.Array, index: Index) -> list[tuple[int, int, int]]:
+    """Row of the text, item and edits of every match."""
+    rows = []
+    if index.passages:
+        for first, data, offsets in text_slices(texts):
             data = _LOWER[data]
             position, passage, at = index.hits(_grams(data))
             doc = np.searchsorted(offsets, position, "right") - 1
             position = position - offsets[doc]
-            length = np.array([len(p) for _, p in index.passages] or [0])[passage]
+            length = np.array([len(p) for _, p in index.passages])[passage]
             budget = (length * EDITS).astype(np.int64)
             width = 2 * int(PASSAGE * EDITS) + 1
             need = length - Q + 1 - budget * Q
@@ -121,9 +122,38 @@ def _search(batches: Iterator[pa.RecordBatch], index: Index) -> Iterator[pa.Reco
                 edits = banded_edits(letters, text, b * width - PASSAGE - width // 2, 3 * width)
                 if edits <= int(len(letters) * EDITS):
                     done.add((d, item))
-                    rows.append((ids[first + d], item, b * width - PASSAGE, edits))
-        columns = list(zip(*rows)) or [()] * 4
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "item_id", "diagonal", "edits"])
+                    rows.append((first + d, item, edits))
+    return rows
+
+
+def _report(batch: pa.RecordBatch, index: Index) -> pa.RecordBatch:
+    ids, found = batch.column(0).to_pylist(), _search(batch.column(1), index)
+    columns = list(zip(*((ids[row], item, edits) for row, item, edits in found))) or [()] * 3
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "item_id", "edits"])
+
+
+def _without_matches(batch: pa.RecordBatch, index: Index) -> pa.RecordBatch:
+    keep = np.ones(batch.num_rows, bool)
+    keep[[row for row, _, _ in _search(batch.column(batch.schema.get_field_index("text")), index)]] = False
+    return batch.filter(pa.array(keep))
+
+
+def _passes(benchmark: DataFrame, act: Callable) -> Iterator[Callable]:
+    """Functions for ``mapInArrow``, each with a bounded part of the benchmark; the index is
+    built once a task."""
+    spark = benchmark.sparkSession
+    items = (benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
+             .where("item_id IS NOT NULL AND text IS NOT NULL"))
+    parts = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // INDEX_BYTES)
+    for part in range(parts):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct()
+        found = spark.sparkContext.broadcast(passages([tuple(r) for r in own.toLocalIterator()]))
+
+        def run(batches: Iterator[pa.RecordBatch], found=found) -> Iterator[pa.RecordBatch]:
+            index = Index(found.value)
+            for batch in batches:
+                yield act(batch, index)
+        yield run
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -133,30 +163,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     white space do not count.  Null and empty texts match nothing; repeated rows give one
     match; other columns are ignored.
     """
-    spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id IS NOT NULL AND text IS NOT NULL")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = -(-size // INDEX_BYTES)
-    found = spark.createDataFrame([], "doc_id long, item_id long, edits long")
+    schema = "doc_id long, item_id long, edits long"
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        index = spark.sparkContext.broadcast(passages([tuple(r) for r in own.distinct().toLocalIterator()]))
-        found = found.unionByName(texts.mapInArrow(_Lookup(index), "doc_id long, item_id long, diagonal long, edits long")
-                                  .select("doc_id", "item_id", "edits"))
+    found = docs.sparkSession.createDataFrame([], schema)
+    for run in _passes(benchmark, _report):
+        found = found.unionByName(texts.mapInArrow(run, schema))
     return found.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
 
-class _Lookup:
-    """Builds the index once a task from the broadcast passages."""
-
-    def __init__(self, found):
-        self.found = found
-
-    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _search(batches, Index(self.found.value))
-
-
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id has no benchmark match."""
-    return docs.join(benchmark_matches(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that hold no benchmark passage, with all their columns."""
+    for run in _passes(benchmark, _without_matches):
+        docs = docs.mapInArrow(run, docs.schema)
+    return docs

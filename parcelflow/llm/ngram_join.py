@@ -220,3 +220,13 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = SHINGLE_WORD
             .join(first.select("set_id", F.col("doc_id").alias("first_id")), "set_id", "left")
             .join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id")))
+
+
+def drop_near_duplicates(docs: DataFrame, percent: int = 80, words: int = SHINGLE_WORDS) -> DataFrame:
+    """The rows of ``docs`` that stand for their group: those of its smallest doc_id.
+
+    Documents without words, and rows with a null doc_id, are in no group and stay.
+    """
+    groups = similar_groups(docs, percent, words)
+    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

@@ -60,7 +60,7 @@ def test_finds_edited_passages_only(spark, monkeypatch):
                                                             (items, "item_id long, text string")))
     assert {(r.doc_id, r.item_id) for r in benchmark_matches(docs, items).collect()} == expected
     clean = clean_documents(docs, items)
-    assert clean.columns == docs.columns and clean.count() == docs.count() - len(expected) - 1
+    assert clean.columns == docs.columns and clean.count() == docs.count() - len(expected) - 2
     monkeypatch.setattr(decontaminate, "INDEX_BYTES", 2000)
     assert {(r.doc_id, r.item_id) for r in benchmark_matches(docs, items).collect()} == expected
 
