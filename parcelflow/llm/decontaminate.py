@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.llm.shingles import mix, text_slices
+from parcelflow.llm.shingles import text_slices
 
 Q = 8
 PASSAGE, STEP, SHORTEST = 200, 100, 50  # bytes
@@ -32,12 +32,12 @@ _LOWER[[9, 10, 11, 12, 13]] = 32
 
 def _grams(data: np.ndarray) -> np.ndarray:
     """The q-gram of 8 bytes that starts at every position, as one integer each."""
-    if len(data) < Q:
-        return np.zeros(0, np.uint64)
-    out = np.zeros(len(data) - Q + 1, np.uint64)
-    for k in range(Q):
-        out |= data[k : k + len(out)].astype(np.uint64) << np.uint64(8 * k)
-    return out
+    data = np.ascontiguousarray(data)
+    return np.ndarray(max(len(data) - Q + 1, 0), "<u8", data.tobytes() + bytes(Q), strides=(1,)).copy()
+
+
+def _bucket(grams: np.ndarray) -> np.ndarray:
+    return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)
 
 
 def passages(items: list[tuple[int, str]]) -> list[tuple[int, np.ndarray]]:
@@ -65,20 +65,20 @@ class Index:
         self.passage = np.repeat(np.arange(len(found)), [len(g) for g in grams])[order]
         self.at = np.concatenate([np.zeros(0, np.int64), *[np.arange(len(g)) for g in grams]])[order]
         self.bits = np.zeros(2**24, bool)
-        self.bits[mix(self.gram) >> np.uint64(40)] = True
+        self.bits[_bucket(self.gram)] = True
 
     def hits(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Position among ``grams``, passage, and position in the passage of every match."""
-        maybe = np.flatnonzero(self.bits[mix(grams) >> np.uint64(40)])
+        maybe = np.flatnonzero(self.bits[_bucket(grams)])
         first = np.searchsorted(self.gram, grams[maybe], "left")
         count = np.searchsorted(self.gram, grams[maybe], "right") - first
         entry = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
         return np.repeat(maybe, count), self.passage[entry], self.at[entry]
 
 
-def banded_edits(passage: np.ndarray, text: np.ndarray, first: int, width: int) -> int:
+def banded_edits(passage: np.ndarray, text: np.ndarray, first: int, width: int, most: int | None = None) -> int:
     """Least edits that turn ``passage`` into a piece of ``text`` on diagonals ``first`` to
-    ``first + width - 1``."""
+    ``first + width - 1``; any number above ``most`` stands for more."""
     far = len(passage) + 1
     steps = np.arange(width)
     padded = np.full(len(passage) + width, 256, np.int16)
@@ -89,6 +89,8 @@ def banded_edits(passage: np.ndarray, text: np.ndarray, first: int, width: int)
         now = costs + (padded[i : i + width] != letter)
         now[:-1] = np.minimum(now[:-1], costs[1:] + 1)
         costs = np.minimum.accumulate(now - steps) + steps
+        if most is not None and i % 16 == 15 and costs.min() > most:
+            break
     return int(costs.min())
 
 
@@ -101,10 +103,13 @@ def _search(texts: pa.Array, index: Index) -> list[tuple[int, int, int]]:
             position, passage, at = index.hits(_grams(data))
             doc = np.searchsorted(offsets, position, "right") - 1
             position = position - offsets[doc]
-            length = np.array([len(p) for _, p in index.passages])[passage]
-            budget = (length * EDITS).astype(np.int64)
+            lengths = np.array([len(p) for _, p in index.passages])
+            needs = lengths - Q + 1 - (lengths * EDITS).astype(np.int64) * Q
+            pair = doc * len(lengths) + passage
+            enough = np.bincount(pair)[pair] >= needs[passage]
+            doc, passage, at, position = doc[enough], passage[enough], at[enough], position[enough]
             width = 2 * int(PASSAGE * EDITS) + 1
-            need = length - Q + 1 - budget * Q
+            need = needs[passage]
             band = (position - at + PASSAGE) // width
             # Every band of two widths holds all diagonals of some match; each hit is in two.
             key = np.stack([np.tile(doc, 2), np.tile(passage, 2), np.concatenate([band, band - 1])])
@@ -119,8 +124,9 @@ def _search(texts: pa.Array, index: Index) -> list[tuple[int, int, int]]:
                 if (d, item) in done:
                     continue
                 text = data[offsets[d] : offsets[d + 1]]
-                edits = banded_edits(letters, text, b * width - PASSAGE - width // 2, 3 * width)
-                if edits <= int(len(letters) * EDITS):
+                most = int(len(letters) * EDITS)
+                edits = banded_edits(letters, text, b * width - PASSAGE - width // 2, 3 * width, most)
+                if edits <= most:
                     done.add((d, item))
                     rows.append((first + d, item, edits))
     return rows
