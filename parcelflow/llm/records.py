@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _INDEX = np.dtype([("doc_id", "<i8"), ("offset", "<i8"), ("start", "<i8"), ("tokens", "<i8")])
-_WORDS_KEPT = 400_000
+_WORDS_KEPT = 600_000
+_SIGNS = ".,;:!?*#$%&"
 MANIFEST = "part int, data string, index string, docs long, tokens long, id_bytes int"
 
 
@@ -48,27 +49,51 @@ def read_frame(stream) -> bytes:
 
 
 class WordEncoder:
-    """Encodes texts with a ``tokenizers`` file whose tokens never span a blank or line feed.
+    """Encodes texts with a ``tokenizers`` file whose tokens never span a blank or line feed
+    and whose last token of a word ends in ``</w>``.
 
     Such texts can be encoded a word at a time, and words recur: each is encoded once and
-    then looked up.
+    then looked up.  New words of letters are encoded in one go and told apart by the ends.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
         self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 2**16 else 4
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def _learn(self, new: list[str]) -> None:
+        kind = f"<u{self.id_bytes}"
+        # Signs after the letters of a word, but for an apostrophe, are a piece of their own.
+        split = [(w, w.rstrip(_SIGNS)) for w in new]
+        split = [(w, stem, w[len(stem) :]) for w, stem in split if stem.isalpha()]
+        letters = list({stem for _, stem, _ in split}.difference(self.known))
+        ids = np.array(self.tokenizer.encode(" ".join(letters), add_special_tokens=False).ids, kind)
+        cuts = (np.flatnonzero(self.ends[ids]) + 1) * self.id_bytes
+        if len(cuts) == len(letters):
+            ids, cuts = ids.tobytes(), [0, *cuts.tolist()]
+            self.known.update(zip(letters, [ids[a:b] for a, b in zip(cuts, cuts[1:])]))
+            for tail in {tail for _, _, tail in split}.difference(self.known):
+                self.known[tail] = self._one(tail)
+            self.known.update([(w, self.known[stem] + self.known[tail]) for w, stem, tail in split])
+        for word in new:
+            if word not in self.known:
+                self.known[word] = self._one(word)
+
+    def _one(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, f"<u{self.id_bytes}").tobytes()
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         for first in range(0, len(texts), 200):
-            words = [text.replace("\n", " ").split(" ") for text in texts[first : first + 200]]
+            words = [text.replace("\n", " ").split(" ") for text in texts.slice(first, 200).to_pylist()]
             if len(self.known) > _WORDS_KEPT:
                 self.known = {}
-            new = list({w for own in words for w in own if w not in self.known})
-            for word, code in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.known[word] = np.array(code.ids, f"<u{self.id_bytes}").tobytes()
+            new = set().union(*words).difference(self.known)
+            if new:
+                self._learn(list(new))
             known = self.known.__getitem__
             for own in words:
                 yield b"".join(map(known, own))
@@ -83,7 +108,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_i
     end = end_id.to_bytes(encoder.id_bytes, "little")
     with store.open_output_stream(f"{name}.records") as out:
         for batch in batches:
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
                 record = frame(ids + end)
                 out.write(record)
                 count = len(ids) // encoder.id_bytes + 1
