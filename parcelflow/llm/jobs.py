@@ -55,8 +55,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     strict = F.filter("spans", lambda s: s["strict"])
-    counts = [F.size(F.filter(strict, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in private.KINDS]
+    counts = [count(kind) for kind in private.KINDS]
     return private.private_spans(_read(spark, data_dir, "documents")).select(
         "doc_id", *counts, F.sha2(joined(strict), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
 
