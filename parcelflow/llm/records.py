@@ -167,7 +167,7 @@ def read_records(manifest: DataFrame, folder: str) -> DataFrame:
     records before it, ``ids`` holds its token ids as little-endian 32-bit integers."""
     before = F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")
     files = manifest.where("docs > 0").withColumn("before", before)
-    return (files.repartition("data").mapInArrow(partial(_read, folder=folder),
+    return (files.repartition(max(manifest.count(), 1), "data").mapInArrow(partial(_read, folder=folder),
                                                  "doc_id long, start long, n_tokens long, ids binary"))
 
 
