@@ -20,7 +20,7 @@ def clean_zipcode(col) -> Column:
     with zeros (spreadsheets drop leading zeros); anything else is not a region.
     """
     z = F.trim(_c(col))
-    return F.when(z.rlike(r"^[0-9]{1,5}$"), F.lpad(z, 5, "0"))
+    return F.when(z.rlike(r"^[0-9]{1,5}\z"), F.lpad(z, 5, "0"))
 
 
 def to_decimal(col, precision: int = 18, scale: int = 2) -> Column:
@@ -37,7 +37,7 @@ def price(col) -> Column:
 def iso_date(col) -> Column:
     """``YYYY-MM-DD`` text as a date; any other text, or an impossible date, is null."""
     c = _c(col)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def month_index(year: Column, month: Column) -> Column:
@@ -48,7 +48,7 @@ def month_index(year: Column, month: Column) -> Column:
 def decimal_degrees(col) -> Column:
     """A coordinate text read as a double, null when it is not a decimal number."""
     c = _c(col)
-    return F.when(F.trim(c).rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), F.trim(c).cast("double"))
+    return F.when(F.trim(c).rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"), F.trim(c).cast("double"))
 
 
 def normalize_address(col) -> Column:

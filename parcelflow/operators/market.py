@@ -59,14 +59,14 @@ def top_zip_sales_volume(sale_df: DataFrame, top: int = 10) -> DataFrame:
     return ranked.select("year", F.col("rank").cast("int"), "region", "sales")
 
 
-def price_outliers_by_zip(sale_df: DataFrame, factor: float = 10.0) -> DataFrame:
+def price_outliers_by_zip(sale_df: DataFrame, factor: int = 10) -> DataFrame:
     s = sale_df.where(F.col("price").isNotNull() & F.col("region").isNotNull())
     # The hot ZIP code's prices are ranked split across tasks, not held in one.
     medians = exact_quantile(s, ["region"], "price", 0.5, "zip_median").withColumn(
         "zip_median", F.col("zip_median").cast("decimal(18,2)"))
     flagged = (s.join(medians, "region")
                .where((F.col("price") > F.col("zip_median") * factor)
-                      | (F.col("price") < F.col("zip_median") / factor)))
+                      | (F.col("price") * factor < F.col("zip_median"))))
     return flagged.select("ImportParcelID", "TransId", "region", F.col("price").cast("decimal(18,2)"),
                           "zip_median",
                           (F.col("price").cast("double") / F.col("zip_median").cast("double")).alias("ratio"))

@@ -61,17 +61,22 @@ def slice_by_region_to(spark: SparkSession, tables: dict, regions: DataFrame, ou
                        resume: bool = True, fan_out: bool = False) -> str:
     """Write the slices of the requested regions below ``out_dir``; returns the run id.
 
-    With ``resume`` regions already finished according to the manifest are skipped.
+    With ``resume`` regions already finished according to the manifest are skipped; when
+    none is left, nothing is written.
     The region list is materialised first (it is small: distinct ZIP codes), so the
     manifest records exactly the regions this run sliced.
     """
     run_id = uuid.uuid4().hex
     pending = regions.select("region").distinct()
     if resume:
-        pending = pending.join(finished_regions(spark, out_dir), "region", "left_anti")
+        finished = finished_regions(spark, out_dir)
+        pending = pending.join(finished, "region", "left_anti")
+        if pending.isEmpty() and not finished.isEmpty():
+            return run_id
     pending_path = f"{out_dir}/_runs/{run_id}"
     pending.write.mode("errorifexists").parquet(pending_path)
     pending = spark.read.parquet(pending_path)
+
     def writer(name, df):
         data = df.drop(*[c for c in df.columns if c.startswith("_ord")])
         order = [S.ANCHOR_KEYS.get(name) or S.CHILD_KEYS[name]]

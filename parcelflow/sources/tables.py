@@ -2,10 +2,10 @@
 
 Roll-ups, "first known value" rules and tie-breaks follow the order rows were delivered
 in.  Spark has no row order after a shuffle, so every staged table is read with an
-explicit ``_ord`` column: a long that increases with the position of the row in its
-file, and with the file's position among the table's files (sorted by path, which is the
-order Spark's own writers number their part files in).  Tables staged by this library
-already store ``_ord`` and keep it.
+explicit ``_ord`` column: a long that increases with the number in the name of the row's
+file (``part-00012-...-c003``: task 12, its fourth file; else the last number in the name)
+and with the row's position in the file.  Both come with each row from the scan, whatever
+the number of files.  Tables staged by this library already store ``_ord`` and keep it.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ORD = "_ord"
-_ROW_BITS = 40  # room for 2**40 rows per file
+_ROW_BITS, _SPLIT_BITS = 32, 10  # rows of a file; files of a task.  2**21 tasks remain.
 
 
 def table_path(root: str, name: str) -> str:
@@ -26,18 +26,15 @@ def with_file_order(df: DataFrame) -> DataFrame:
     """Add ``_ord`` to a DataFrame read straight from Parquet files."""
     if ORD in df.columns:
         return df
-    row_index = F.col("_metadata.row_index")
-    files = sorted(df.inputFiles())
-    if len(files) <= 1:
-        return df.withColumn(ORD, row_index)
-    # Rank files by path.  Paths differ only in scheme spelling between the file index and
-    # the scan metadata ("file:///a" vs "file:/a"), so both sides are compared scheme-free.
-    def bare(path):
-        return path.split(":", 1)[1].lstrip("/") if ":" in path.split("/", 1)[0] else path.lstrip("/")
-
-    ranks = F.create_map(*[x for i, p in enumerate(files) for x in (F.lit(bare(p)), F.lit(i))])
-    scan_path = F.regexp_replace(F.col("_metadata.file_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:/*|^/+", "")
-    return df.withColumn(ORD, F.shiftleft(ranks[scan_path].cast("long"), _ROW_BITS) + row_index)
+    name = F.col("_metadata.file_name")
+
+    def number(pattern: str) -> F.Column:
+        return F.coalesce(F.regexp_extract(name, pattern, 1).try_cast("long"), F.lit(0))
+
+    task = F.when(name.rlike("^part-[0-9]+"), number("^part-([0-9]+)")).otherwise(number(r"([0-9]+)[^0-9]*\z"))
+    split = number(r"-c([0-9]+)\b")
+    return df.withColumn(ORD, F.shiftleft(task, _ROW_BITS + _SPLIT_BITS) + F.shiftleft(split, _ROW_BITS)
+                         + F.col("_metadata.row_index"))
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
