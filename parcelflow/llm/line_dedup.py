@@ -70,9 +70,13 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts = table(lines.join(wanted, "id").groupBy("id").agg(F.min("line").alias("line")), "texts")
     both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("line").alias("y")), "b")
-            .select("a", "b", shingles(F.col("x")).alias("x"), shingles(F.col("y")).alias("y")))
-    shared = F.size(F.array_intersect("x", "y"))
-    links = both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared))
+            .select("a", "b", "x", "y"))
+
+    def similar(pair: Column) -> Column:  # each side's shingles are taken once
+        shared = F.size(F.array_intersect(pair["x"], pair["y"]))
+        return (100 + percent) * shared >= percent * (F.size(pair["x"]) + F.size(pair["y"]))
+
+    links = both.where(F.exists(F.array(F.struct(shingles(F.col("x")).alias("x"), shingles(F.col("y")).alias("y"))), similar))
     linked = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     at = F.struct("doc_id", "line_no")
     placed = (lines.select("id", at.alias("at")).join(linked.withColumnRenamed("node", "id"), "id", "left")
