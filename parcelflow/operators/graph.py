@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from parcelflow.session import fresh_dir
+from parcelflow.session import fresh_dir, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,11 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``component`` is the smallest node reachable.  A row with ``src = dst`` names a node
     without links; rows holding a null are ignored; repeated rows change nothing.
     """
-    spark = edges.sparkSession
-    work = fresh_dir(spark, "components")
-    edges = edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL")
-    edges.write.mode("errorifexists").parquet(f"{work}/given")
-    given = spark.read.parquet(f"{work}/given")
+    work = fresh_dir(edges.sparkSession, "components")
+    given = stored(edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL"), f"{work}/given")
     links, before, step = given.where("src != dst"), None, 0
     while True:
         both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -40,9 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
                                            F.struct(F.col("dst").alias("src"), F.col("m").alias("dst")))).alias("e"))
                  .select("e.*").where("src != dst").distinct())
         seen = Observation()
-        small.observe(seen, F.count(F.lit(1)).alias("n"), F.expr("bit_xor(xxhash64(src, dst))").alias("sum")
-                      ).write.mode("errorifexists").parquet(f"{work}/links-{step}")
-        links = spark.read.parquet(f"{work}/links-{step}")
+        links = stored(small.observe(seen, F.count(F.lit(1)).alias("n"), F.expr("bit_xor(xxhash64(src, dst))").alias("sum")),
+                       f"{work}/links-{step}")
         now = (seen.get["n"], seen.get["sum"])
         if now == before or now[0] == 0:
             break

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on.  AQE re-plans joins and splits skewed partitions at
 # run time; the UI is off because batch jobs do not need a web server.
@@ -61,3 +61,19 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to the new folder ``path`` and read it back.
+
+    Spark removes the shuffle files of this write as soon as it ends.  Otherwise they stay
+    until the driver next collects garbage, and jobs of many steps fill the disks.
+    """
+    conf, clean_up = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(clean_up, "false")
+    conf.set(clean_up, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        conf.set(clean_up, before)
+    return df.sparkSession.read.parquet(path)
