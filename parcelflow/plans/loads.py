@@ -1,9 +1,10 @@
 """Monthly deed deliveries: a current deed table kept by upserts, and parcel sales kept
 current by rebuilding only the regions a delivery touches.
 
-Both stores commit through a small log of applied ``LoadID``s written after the data:
-a rerun skips loads already in the log, and a run that stopped between the data write
-and the log entry simply rewrites the same version.
+Both stores commit through a small log, written after the data.  One entry names the folder
+written and the deliveries it holds: the ``LoadID`` and a fingerprint of the rows delivered
+under it.  A rerun skips deliveries in the log, further parts of a load are merged, and what
+a stopped run wrote without an entry is never read.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from parcelflow import schema as S
 from parcelflow.operators import parcel_sales as P
@@ -21,13 +21,8 @@ from parcelflow.plans.common import load
 from parcelflow.session import fresh_dir
 from parcelflow.sources.sinks import read_regions, write_regions
 from parcelflow.sources.tables import ORD
-from parcelflow.sources.versions import VersionLog
 
-LOG_SCHEMA = "version int, LoadID bigint"
-
-
-def _with_field(schema: StructType, name: str, dtype) -> StructType:
-    return StructType(list(schema.fields) + [StructField(name, dtype)])
+LOG_SCHEMA = "version int, folder string, LoadID bigint, part bigint"
 
 
 def _read_log(spark: SparkSession, path: str) -> DataFrame:
@@ -39,40 +34,44 @@ def _read_log(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
-def _pending_loads(spark, path, batch: DataFrame):
-    """Load IDs of ``batch`` not yet applied, and the next version number (both small)."""
-    log = _read_log(spark, path)
-    applied = {r[0] for r in log.select("LoadID").distinct().collect()}
-    loads = sorted(r[0] for r in batch.select("LoadID").distinct().collect() if r[0] not in applied)
-    version = (log.agg(F.max("version")).collect()[0][0] or 0) + 1
-    return loads, version
+def _pending_loads(spark, path, *tables: DataFrame):
+    """Deliveries ``{LoadID: fingerprint}`` of ``tables`` not yet applied, and the next version
+    number (both small)."""
+    log = _read_log(spark, path).collect()
+    applied = {(r.LoadID, r.part) for r in log}
+    rows = tables[0].select("LoadID", F.xxhash64(F.lit(0), ORD).alias("row"))
+    for i, table in enumerate(tables[1:], 1):
+        rows = rows.unionByName(table.select("LoadID", F.xxhash64(F.lit(i), ORD).alias("row")))
+    parts = rows.groupBy("LoadID").agg(F.xxhash64(F.count(F.lit(1)), F.bit_xor("row")).alias("part")).collect()
+    return ({r.LoadID: r.part for r in parts if (r.LoadID, r.part) not in applied},
+            max((r.version for r in log), default=0) + 1)
 
 
-def _commit(spark, path, version, loads):
-    spark.createDataFrame([(version, lid) for lid in loads], LOG_SCHEMA).write.mode("append").parquet(f"{path}/_log")
+def _commit(spark, path, version, folder, loads):
+    entry = spark.createDataFrame([(version, folder, lid, part) for lid, part in loads.items()], LOG_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(f"{path}/_log")
 
 
 class DeedTable:
     """A deed table keyed by ``TransId`` stored as write-once Parquet snapshots below ``path``.
 
     ``merge`` applies deliveries: a row replaces the stored row of its TransId unless
-    the stored ``LoadID`` is higher; among equal loads the later delivery wins.  One
-    hash aggregate (``max_by`` over ``(LoadID, arrival, _ord)``) does the merge, so a
-    delivery of any size is a single shuffle of new and stored rows by TransId.  The
-    applied load IDs are logged after the snapshot commits, so a rerun skips them.
+    the stored ``LoadID`` is higher; among equal loads the later row in delivery order
+    (``_ord``) wins.  The result depends neither on how loads are split nor on the order
+    they are merged in.  One aggregate does the merge, so a delivery of any size is a
+    single shuffle of new and stored rows by TransId.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
-        self.snapshots = VersionLog(spark, f"{self.path}/snapshots")
 
     def version(self) -> int:
         v = _read_log(self.spark, self.path).agg(F.max("version")).collect()[0][0]
         return v or 0
 
     def current(self) -> DataFrame:
-        v = self.version()
-        return None if v == 0 else self.snapshots.read(v)
+        last = _read_log(self.spark, self.path).agg(F.max_by("folder", "version")).collect()[0][0]
+        return None if last is None else self.spark.read.parquet(f"{self.path}/snapshots/{last}")
 
     def merge(self, deliveries: DataFrame) -> int:
         """Apply the loads of ``deliveries`` (trans_main rows with ``_ord``) not applied yet."""
@@ -80,14 +79,14 @@ class DeedTable:
         if not loads:
             return version - 1
         cols = S.TRANS_MAIN_ALL_COLUMNS
-        new = deliveries.where(F.col("LoadID").isin(loads)).select(*cols, ORD, F.lit(1).alias("_arrival"))
+        new = deliveries.where(F.col("LoadID").isin(list(loads))).select(*cols, ORD)
         stored = self.current()
-        rows = new if stored is None else stored.select(*cols, ORD, F.lit(0).alias("_arrival")).unionByName(new)
-        latest = F.max_by(F.struct(*[c for c in cols if c != "TransId"], ORD),
-                          F.struct("LoadID", "_arrival", ORD))
+        rows = new if stored is None else stored.select(*cols, ORD).unionByName(new)
+        latest = F.max_by(F.struct(*[c for c in cols if c != "TransId"], ORD), F.struct("LoadID", ORD))
         merged = rows.groupBy("TransId").agg(latest.alias("_d")).select("TransId", "_d.*")
-        self.snapshots.write(merged, version)
-        _commit(self.spark, self.path, version, loads)
+        folder = f"{version}-{uuid.uuid4().hex}"
+        merged.write.mode("errorifexists").parquet(f"{self.path}/snapshots/{folder}")
+        _commit(self.spark, self.path, version, folder, loads)
         return version
 
 
@@ -115,35 +114,33 @@ class ParcelSalesStore:
 
     Below ``path``: accumulated ``trans_main`` and ``trans_property`` rows (one folder
     per applied step, keeping each row's delivery ``_ord``), ``parcel_sales``
-    partitioned by region, and the log of applied load IDs.
+    partitioned by region, and the log of applied deliveries.
     """
 
     def __init__(self, spark: SparkSession, path: str, assessor: dict, regions: DataFrame):
         self.spark, self.path, self.assessor, self.regions = spark, path.rstrip("/"), assessor, regions
 
-    def _deeds(self, name: str, schema, version: int) -> DataFrame:
-        """Accumulated rows of committed steps plus this step's attempt."""
-        log = _read_log(self.spark, self.path).select(F.col("version").alias("_step")).distinct()
-        rows = self.spark.read.schema(_with_field(schema, "attempt", StringType())).parquet(f"{self.path}/{name}")
-        committed = rows.join(log.unionByName(self.spark.createDataFrame([(version,)], "_step int")), "_step", "left_semi")
-        # A step replayed after a failure may have left an extra attempt: keep one per step.
-        first = committed.groupBy("_step").agg(F.min("attempt").alias("attempt"))
-        return committed.join(first, ["_step", "attempt"], "left_semi").drop("_step", "attempt")
+    def _deeds(self, name: str, like: DataFrame, folders: list) -> DataFrame:
+        """Rows of deed table ``name`` in the given steps' folders."""
+        if not folders:
+            return like.limit(0)
+        return self.spark.read.schema(like.schema).parquet(*[f"{self.path}/{name}/{f}" for f in folders])
 
     def apply(self, trans_main: DataFrame, trans_property: DataFrame):
         """Apply pending loads of the given deliveries; returns the regions rebuilt (or [])."""
-        loads, version = _pending_loads(self.spark, self.path, trans_main.select("LoadID").unionByName(
-            trans_property.select("LoadID")))
+        loads, version = _pending_loads(self.spark, self.path, trans_main, trans_property)
         if not loads:
             return []
-        new_tm = trans_main.where(F.col("LoadID").isin(loads))
-        new_tp = trans_property.where(F.col("LoadID").isin(loads))
+        steps = sorted({r.folder for r in _read_log(self.spark, self.path).select("folder").distinct().collect()})
+        folder, pending = f"{version}-{uuid.uuid4().hex}", F.col("LoadID").isin(list(loads))
+        new_tm, new_tp = trans_main.where(pending), trans_property.where(pending)
         for name, df in (("trans_main", new_tm), ("trans_property", new_tp)):
-            # One new folder per attempt; the log names the committed ones.
-            df.withColumn("_step", F.lit(version)).write.mode("errorifexists").parquet(
-                f"{self.path}/{name}/attempt={uuid.uuid4().hex}")
-        all_tm = self._deeds("trans_main", _with_field(new_tm.schema, "_step", IntegerType()), version)
-        all_tp = self._deeds("trans_property", _with_field(new_tp.schema, "_step", IntegerType()), version)
+            # Rows that came with an earlier part of the same load are stored once.
+            stored = self._deeds(name, df, steps).where(pending).select(ORD)
+            df.join(stored, ORD, "left_anti").select(*df.columns).write.mode("errorifexists").parquet(
+                f"{self.path}/{name}/{folder}")
+        all_tm = self._deeds("trans_main", new_tm, [*steps, folder])
+        all_tp = self._deeds("trans_property", new_tp, [*steps, folder])
         touched_ids = new_tm.select("TransId").distinct()
         zips = (new_tp.select(F.col("PropertyZip").alias("region"))
                 .unionByName(all_tp.join(touched_ids, "TransId", "left_semi").select(F.col("PropertyZip").alias("region"))))
@@ -155,7 +152,7 @@ class ParcelSalesStore:
         rebuilt = P.drop_ordinals(P.assemble(tables, touched)["parcel_sales"])
         write_regions(rebuilt, f"{self.path}/parcel_sales",
                       order=[F.col("ImportParcelID").asc_nulls_last(), F.col("TransNum")])
-        _commit(self.spark, self.path, version, loads)
+        _commit(self.spark, self.path, version, folder, loads)
         return [r[0] for r in touched.collect()]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelflow import schema as S
 from parcelflow.operators.regions import requested_regions
-from parcelflow.plans import assembly
+from parcelflow.plans import assembly, loads
 from parcelflow.plans.common import load
 from parcelflow.plans.loads import DeedTable, load_batches
 from parcelflow.plans.slicing import regions_written, slice_by_region_to
@@ -33,6 +33,23 @@ def test_upsert_independent_of_batching_and_idempotent(spark, sf001, tmp_path):
     assert _same(one.current().select(*S.TRANS_MAIN_ALL_COLUMNS), monthly.current().select(*S.TRANS_MAIN_ALL_COLUMNS))
 
 
+def test_split_load_and_stopped_run_lose_nothing(spark, sf001, tmp_path, monkeypatch):
+    tm = load(spark, sf001, "trans_main")["trans_main"]
+    first, second = (tm.where(F.col("LoadID") == lid) for lid in load_batches(tm, 2)[0])
+    table = DeedTable(spark, str(tmp_path / "deeds"))
+    table.merge(first.where("TransId % 2 = 0"))
+    with monkeypatch.context() as stopped:  # the snapshot is written, its log entry is not
+        stopped.setattr(loads, "_commit", lambda *_: None)
+        table.merge(first.where("TransId % 2 = 1"))
+    table.merge(first.where("TransId % 2 = 1").unionByName(second))
+    table.merge(first.where("TransId % 2 = 0"))
+    whole = DeedTable(spark, str(tmp_path / "whole"))
+    whole.merge(first.unionByName(second))
+    assert table.version() == 2
+    assert _same(table.current(), whole.current())
+    assert table.current().count() == first.unionByName(second).select("TransId").distinct().count()
+
+
 def test_resume_computes_only_missing_regions(spark, sf001, tmp_path):
     out = str(tmp_path / "slices")
     t = load(spark, sf001, *S.STAGED_TABLES)
