@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.operators.graph import connected_components
-from parcelflow.session import fresh_dir
+from parcelflow.session import fresh_dir, stored
 
 SHINGLE = 8  # characters
 CUTS = [int(-(2**63) + (i + 0.5) * 2**64 / 12) for i in range(12)]
@@ -49,25 +49,19 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     0) is kept.  White space around a line does not count and blank lines are left alone, as
     are null and empty texts.  Rows with a null doc_id are left out; other columns are ignored.
     """
-    spark = docs.sparkSession
-    work = fresh_dir(spark, "repeated_lines")
-
-    def table(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("errorifexists").parquet(f"{work}/{name}")
-        return spark.read.parquet(f"{work}/{name}")
-
+    work = fresh_dir(docs.sparkSession, "repeated_lines")
     lines = (docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
              .withColumn("line", F.regexp_replace("line", r"^\s+|\s+$", "")).where("line != ''")
              .withColumn("id", F.xxhash64("line")))
     bands = lines.select("id", F.explode(band_keys(shingles(F.col("line")))).alias("key"))
     groups = bands.groupBy("key").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo != hi")
-    pairs = table(bands.join(groups, "key").select("id", F.explode(F.array("lo", "hi")).alias("other"))
+    pairs = stored(bands.join(groups, "key").select("id", F.explode(F.array("lo", "hi")).alias("other"))
                   .where("id != other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-                  .distinct(), "pairs")
-    wanted = table(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "wanted")
+                  .distinct(), f"{work}/pairs")
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), f"{work}/wanted")
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
-    texts = table(lines.join(wanted, "id").groupBy("id").agg(F.min("line").alias("line")), "texts")
+    texts = stored(lines.join(wanted, "id").groupBy("id").agg(F.min("line").alias("line")), f"{work}/texts")
     both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("line").alias("y")), "b")
             .select("a", "b", "x", "y"))
