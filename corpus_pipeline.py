@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelflow.llm import decontaminate, mixing, ngram_join, quality, records
-from parcelflow.session import fresh_dir
+from parcelflow.session import fresh_dir, stored
 from parcelflow.sources.tables import table_path
 
 
@@ -55,6 +55,5 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``data_dir``; returns the last one's result."""
     docs, work = spark.read.parquet(table_path(data_dir, "documents")), fresh_dir(spark, "corpus")
     for i, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, data_dir).write.mode("errorifexists").parquet(f"{work}/{i}")
-        docs = spark.read.parquet(f"{work}/{i}")
+        docs = stored(stage(spark, docs, data_dir), f"{work}/{i}")
     return docs
