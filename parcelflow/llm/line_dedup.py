@@ -17,28 +17,32 @@ from parcelflow.session import fresh_dir, stored
 
 SHINGLE = 8  # characters
 CUTS = [int(-(2**63) + (i + 0.5) * 2**64 / 12) for i in range(12)]
+WHITE_SPACE = " \t\n\v\f\r"
 BROADCAST_ROWS = 500_000  # at most 8 bytes each: 4 MB
 
 
 def shingles(line: Column) -> Column:
-    """The line's distinct shingles; a shorter line is one shingle."""
-    found = F.regexp_extract_all(line, F.lit(f"(?=(.{{{SHINGLE}}}))"), F.lit(1))
-    return F.array_distinct(F.when(F.length(line) < SHINGLE, F.array(line)).otherwise(found))
+    """The line's distinct shingles, hashed; a shorter line is one shingle.
 
+    Slices of bytes at two to a character cost the same anywhere in a line."""
+    def hashed(units: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.octet_length(units) - 2 * SHINGLE + 2, F.lit(1)), F.lit(2))
+        return F.transform(starts, lambda i: F.xxhash64(F.substring(units, i, F.lit(2 * SHINGLE))))
+    return F.array_distinct(F.get(F.transform(F.array(F.encode(line, "UTF-16BE")), hashed), F.lit(0)))
 
-def band_keys(found: Column) -> Column:
-    """One key for each cut that a shingle follows before the next cut."""
-    cuts = F.array(*map(F.lit, CUTS))
-    row = F.sort_array(F.concat(F.transform(found, lambda s: F.xxhash64(s)), cuts))
 
-    def keys(row: Column) -> Column:
-        def key(cut: Column, i: Column) -> Column:
-            at = F.array_position(row, cut).cast("int")
-            first = F.get(row, at)
-            return F.when(first.isNotNull() & ~F.array_contains(cuts, first),
-                          F.xxhash64(i, first, F.coalesce(F.get(row, at + 1), F.lit(0))))
-        return F.array_compact(F.transform(cuts, key))
-    return F.element_at(F.transform(F.array(row), keys), 1)
+def computed(**columns: Column) -> Column:
+    """These columns, each computed once however often later steps refer to it."""
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+
+
+def band_keys(row: Column, at: Column) -> Column:
+    """One key for each cut that a shingle follows before the next cut; ``row`` holds the
+    hashes and the cuts in ascending order, ``at`` the positions of the cuts."""
+    def key(here: Column, i: Column) -> Column:
+        following = F.coalesce(F.get(at, i + 1), F.size(row) + 1)
+        return F.when(following > here + 1, F.xxhash64(i, F.get(row, here), F.get(row, here + 1)))
+    return F.array_compact(F.transform(at, key))
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -51,29 +55,32 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     work = fresh_dir(docs.sparkSession, "repeated_lines")
     lines = (docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-             .withColumn("line", F.regexp_replace("line", r"^\s+|\s+$", "")).where("line != ''")
+             .withColumn("line", F.btrim("line", F.lit(WHITE_SPACE))).where("line != ''")
              .withColumn("id", F.xxhash64("line")))
-    bands = lines.select("id", F.explode(band_keys(shingles(F.col("line")))).alias("key"))
-    groups = bands.groupBy("key").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo != hi")
-    pairs = stored(bands.join(groups, "key").select("id", F.explode(F.array("lo", "hi")).alias("other"))
-                  .where("id != other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-                  .distinct(), f"{work}/pairs")
+    row = F.sort_array(F.concat(shingles(F.col("line")), F.array(*map(F.lit, CUTS))))
+    signed = stored(lines.select("doc_id", "line_no", "id", computed(row=row))
+                    .select("*", computed(at=F.array(*(F.array_position("row", cut).cast("int") for cut in CUTS))))
+                    .select("doc_id", "line_no", "id", (F.size("row") - len(CUTS)).alias("n"),
+                            band_keys(F.col("row"), F.col("at")).alias("keys")),
+                    f"{work}/signed")
+    bands = signed.select("id", "n", F.explode("keys").alias("key"))
+    groups = bands.groupBy("key").agg(F.min("id").alias("lo"), F.min_by("n", "id").alias("lo_n"),
+                                      F.max("id").alias("hi"), F.max_by("n", "id").alias("hi_n")).where("lo != hi")
+    ends = F.inline(F.array(*(F.struct(F.col(end).alias("other"), F.col(f"{end}_n").alias("other_n")) for end in ("lo", "hi"))))
+    pairs = stored(bands.join(groups, "key").select("id", "n", ends)
+                  .where((F.col("id") != F.col("other")) & (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")))
+                  .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct(), f"{work}/pairs")
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), f"{work}/wanted")
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
     texts = stored(lines.join(wanted, "id").groupBy("id").agg(F.min("line").alias("line")), f"{work}/texts")
     both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("line").alias("y")), "b")
-            .select("a", "b", "x", "y"))
-
-    def similar(pair: Column) -> Column:  # each side's shingles are taken once
-        shared = F.size(F.array_intersect(pair["x"], pair["y"]))
-        return (100 + percent) * shared >= percent * (F.size(pair["x"]) + F.size(pair["y"]))
-
-    links = both.where(F.exists(F.array(F.struct(shingles(F.col("x")).alias("x"), shingles(F.col("y")).alias("y"))), similar))
+            .select("a", "b", computed(x=shingles(F.col("x")), y=shingles(F.col("y")))))
+    links = both.where((100 + percent) * F.size(F.array_intersect("x", "y")) >= percent * (F.size("x") + F.size("y")))
     linked = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     at = F.struct("doc_id", "line_no")
-    placed = (lines.select("id", at.alias("at")).join(linked.withColumnRenamed("node", "id"), "id", "left")
+    placed = (signed.select("id", at.alias("at")).join(linked.withColumnRenamed("node", "id"), "id", "left")
               .select("at", F.coalesce("component", "id").alias("component")))
     kept = placed.groupBy("component").agg(F.min("at").alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
     return placed.join(kept, "component").where("at != kept").select(
