@@ -84,6 +84,29 @@ def effective_tax_rate_by_zip(sale_df: DataFrame, asmt_main: DataFrame) -> DataF
     return counts.join(exact_quantile(rates, ["region"], "rate", 0.5, "median_rate"), "region")
 
 
+def single_parcel_sales(sale_df: DataFrame) -> DataFrame:
+    """Priced, dated sales of deeds that convey one parcel; a joint price fits no parcel."""
+    alone = sale_df.groupBy("TransId").agg(F.count(F.lit(1)).alias("n")).where("n = 1").select("TransId")
+    return priced_dated(sale_df).join(alone, "TransId")
+
+
+def sales_ratio_study(sale_df: DataFrame, asmt_main: DataFrame, asmt_value: DataFrame) -> DataFrame:
+    """Level and uniformity of assessed values against sale prices, per ZIP code and year."""
+    parcels = asmt_main.where("ImportParcelID IS NOT NULL").select("RowID", "ImportParcelID").distinct()
+    assessed = (asmt_value.select("RowID", F.col("AssessmentYear").alias("year"), price("TotalAssessedValue").alias("value"), "_ord")
+                .where("value IS NOT NULL").join(parcels, "RowID")
+                .groupBy("ImportParcelID", "year").agg(F.max_by("value", "_ord").alias("value")))
+    rated = (single_parcel_sales(sale_df).withColumn("year", F.year("sale_date")).join(assessed, ["ImportParcelID", "year"])
+             .select("region", "year", F.col("price").cast("double").alias("paid"), F.col("value").cast("double").alias("value"))
+             .withColumn("ratio", F.col("value") / F.col("paid")))
+    keys = ["region", "year"]
+    compared = join_on_keys(rated, exact_quantile(rated, keys, "ratio", 0.5, "median_ratio"), keys)
+    return compared.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("sales"), F.min("median_ratio").alias("median_ratio"),
+        (100 * F.avg(F.abs(F.col("ratio") - F.col("median_ratio"))) / F.min("median_ratio")).alias("cod"),
+        (F.avg("ratio") / (F.sum("value") / F.sum("paid"))).alias("prd"))
+
+
 def latest_sale_per_parcel(sale_df: DataFrame) -> DataFrame:
     dated_first = F.when(F.col("sale_date").isNotNull(), F.struct("sale_date", "TransId"))
     latest = F.max_by(F.struct("TransId", "RecordingDate", "SalesPriceAmount"), dated_first)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.operators import deeds as D
-from parcelflow.operators import graph, indexes, linkage, models, sketches, spatial
+from parcelflow.operators import graph, indexes, linkage, models, ownership, sketches, spatial
 from parcelflow.operators import market as M
 from parcelflow.plans.common import load
 
@@ -143,6 +143,38 @@ def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexes.repeat_sales_index(pairs, D.current_deeds(t["trans_main"], ["FIPS", "LoadID"]))
 
 
+def zip_repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly repeat-sales price index per ZIP code, for years with at least ten pairs."""
+    sales = _sales(spark, data_dir)
+    return indexes.zip_repeat_sales_index(M.repeat_sale_pairs(sales), sales)
+
+
+def indexed_parcel_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each parcel's last sale price carried forward to 2019 with its county's index."""
+    return indexes.indexed_values(M.single_parcel_sales(_sales(spark, data_dir)), repeat_sales_index(spark, data_dir), 2019)
+
+
+def sales_ratio_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median assessed value to sale price, its spread and its bias, per ZIP code and year."""
+    t = load(spark, data_dir, "asmt_main", "asmt_value")
+    return M.sales_ratio_study(_sales(spark, data_dir), t["asmt_main"], t["asmt_value"])
+
+
+def chain_of_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each parcel's deeds in order, marked where the seller is not the previous buyer."""
+    return ownership.chain_of_title(_sales(spark, data_dir), load(spark, data_dir, "trans_name")["trans_name"])
+
+
+def arms_length_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale, with the reason if it is not at arm's length."""
+    return ownership.arms_length_sales(_sales(spark, data_dir), load(spark, data_dir, "trans_name")["trans_name"])
+
+
+def ownership_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of owners per county that keep a parcel longer than each number of days."""
+    return ownership.ownership_survival(_sales(spark, data_dir))
+
+
 def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest earlier sales within a year in the same ZIP code, for 2019 sales."""
     t = load(spark, data_dir, "trans_main", "trans_property", "asmt_main")

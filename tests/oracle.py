@@ -13,7 +13,7 @@ import os
 
 import duckdb
 
-TABLES = ["asmt_main", "asmt_building", "asmt_sale", "asmt_garage", "asmt_pool", "trans_main",
+TABLES = ["asmt_main", "asmt_building", "asmt_sale", "asmt_value", "trans_name", "asmt_garage", "asmt_pool", "trans_main",
           "trans_property", "extract_lines", "layout", "zip_requests"]
 
 
