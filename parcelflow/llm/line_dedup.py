@@ -3,8 +3,11 @@
 A line's shingles are hashed and sorted.  Evenly spaced cuts in the range of hash values each
 pick the two smallest hashes that follow: two lines agree on such a pair with about the
 square of their similarity, so twelve cuts miss one in 100,000 pairs at a similarity of 0.8.
-Lines that agree somewhere are compared exactly with the first and the last line of their
-group, and linked lines form components, of which one line is kept.
+Lines that agree somewhere are compared exactly: first with the first and the last line of
+their group, which joins most near copies, then with every line of the group that is still in
+another component.  In a long group, where many lines share a passage, only lines that share
+one of their rarest shingles can be similar enough, so only those are compared.  Linked lines
+form components, of which one line is kept.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from parcelflow.session import fresh_dir, stored
 SHINGLE = 8  # characters
 CUTS = [int(-(2**63) + (i + 0.5) * 2**64 / 12) for i in range(12)]
 WHITE_SPACE = " \t\n\v\f\r"
+LONG_GROUP = 30  # lines; in longer groups the rarest shingles decide which lines to compare
 BROADCAST_ROWS = 500_000  # at most 8 bytes each: 4 MB
 
 
@@ -67,18 +71,51 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     groups = bands.groupBy("key").agg(F.min("id").alias("lo"), F.min_by("n", "id").alias("lo_n"),
                                       F.max("id").alias("hi"), F.max_by("n", "id").alias("hi_n")).where("lo != hi")
     ends = F.inline(F.array(*(F.struct(F.col(end).alias("other"), F.col(f"{end}_n").alias("other_n")) for end in ("lo", "hi"))))
-    pairs = stored(bands.join(groups, "key").select("id", "n", ends)
-                  .where((F.col("id") != F.col("other")) & (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")))
-                  .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct(), f"{work}/pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), f"{work}/wanted")
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    texts = stored(lines.join(wanted, "id").groupBy("id").agg(F.min("line").alias("line")), f"{work}/texts")
-    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("line").alias("y")), "b")
-            .select("a", "b", computed(x=shingles(F.col("x")), y=shingles(F.col("y")))))
-    links = both.where((100 + percent) * F.size(F.array_intersect("x", "y")) >= percent * (F.size("x") + F.size("y")))
-    linked = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    alike = 100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")
+
+    def texts(ids: DataFrame, name: str) -> DataFrame:
+        """``id, line`` for these lines."""
+        wanted = stored(ids.select("id").distinct(), f"{work}/wanted-{name}")
+        if wanted.count() <= BROADCAST_ROWS:
+            wanted = F.broadcast(wanted)
+        return stored(lines.join(wanted, "id").groupBy("id").agg(F.min("line").alias("line")), f"{work}/texts-{name}")
+
+    def links(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs ``a, b`` that are similar enough, as ``src, dst``."""
+        pairs = stored(pairs.distinct(), f"{work}/pairs-{name}")
+        own = texts(pairs.select(F.explode(F.array("a", "b")).alias("id")), name)
+        both = (pairs.join(own.select(F.col("id").alias("a"), F.col("line").alias("x")), "a")
+                .join(own.select(F.col("id").alias("b"), F.col("line").alias("y")), "b")
+                .select("a", "b", computed(x=shingles(F.col("x")), y=shingles(F.col("y")))))
+        near = both.where((100 + percent) * F.size(F.array_intersect("x", "y")) >= percent * (F.size("x") + F.size("y")))
+        return stored(near.select(F.col("a").alias("src"), F.col("b").alias("dst")), f"{work}/links-{name}")
+
+    def across(entries: DataFrame) -> DataFrame:
+        """Pairs ``a, b`` of one key, but of different components, whose sizes allow a link."""
+        other = entries.select("key", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "component")))
+        return (entries.join(other, "key").where((F.col("id") < F.col("other_id")) & (F.col("component") != F.col("other_component")) & alike)
+                .select(F.col("id").alias("a"), F.col("other_id").alias("b")))
+
+    def mixed(entries: DataFrame) -> DataFrame:
+        """Keys in which components meet, and their numbers of lines."""
+        return (entries.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count(F.lit(1)).alias("lines"))
+                .where("lo != hi").select("key", "lines"))
+
+    first = links(bands.join(groups, "key").select("id", "n", ends).where((F.col("id") != F.col("other")) & alike)
+                  .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")), "first")
+    components = connected_components(first).withColumnRenamed("node", "id")
+    inner = stored(bands.join(groups, "key").where("id != lo AND id != hi").select("key", "id", "n").distinct()
+                   .join(components, "id", "left").withColumn("component", F.coalesce("component", "id")), f"{work}/inner")
+    inner = stored(inner.join(mixed(inner), "key"), f"{work}/mixed")
+    crowd = stored(inner.where(F.col("lines") > LONG_GROUP).select("id", "n", "component").distinct(), f"{work}/crowd")
+    held = stored(texts(crowd, "crowd").select("id", F.explode(shingles(F.col("line"))).alias("key")), f"{work}/held")
+    rarest = (held.join(held.groupBy("key").agg(F.count(F.lit(1)).alias("lines")), "key")
+              .groupBy("id").agg(F.sort_array(F.collect_list(F.struct("lines", "key"))).alias("row")))
+    # Lines that are similar enough share one of so many, whatever the order.
+    heads = F.slice("row", F.lit(1), F.floor(F.size("row") * (100 - percent) / 100).cast("int") + 1)
+    rare = stored(rarest.select("id", F.explode(heads["key"]).alias("key")).join(crowd, "id"), f"{work}/rare")
+    rest = links(across(inner.where(F.col("lines") <= LONG_GROUP)).unionByName(across(rare.join(mixed(rare), "key"))), "rest")
+    linked = connected_components(first.unionByName(rest))
     at = F.struct("doc_id", "line_no")
     placed = (signed.select("id", at.alias("at")).join(linked.withColumnRenamed("node", "id"), "id", "left")
               .select("at", F.coalesce("component", "id").alias("component")))

@@ -1,5 +1,8 @@
 import random
 
+import pytest
+
+from parcelflow.llm import line_dedup
 from parcelflow.llm.line_dedup import drop_lines, repeated_lines
 
 
@@ -47,5 +50,23 @@ def test_equals_brute_force(spark):
     assert {r.text for r in clean.where("doc_id = 103").collect()} == {"one"}
 
 
+@pytest.mark.parametrize("long_group", [4, 1000])
+def test_links_pairs_inside_a_template(spark, monkeypatch, long_group):
+    """Lines that share a passage, but are unlike except in pairs, meet in groups whose first
+    and last line are like neither."""
+    monkeypatch.setattr(line_dedup, "LONG_GROUP", long_group)
+    rng = random.Random(9)
+
+    def letters(n):
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+
+    passage, rows = letters(107), []
+    for i in range(150):
+        own = letters(6)
+        rows += [(2 * i, passage + own + letters(10)), (2 * i + 1, passage + own + letters(10))]
+    found = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(tuple(r) for r in found.collect()) == [(2 * i + 1, 0, 2 * i, 0) for i in range(150)]
+
+
 def test_empty_table(spark):
     assert repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
