@@ -6,12 +6,15 @@ passage) at most k apart.  Documents' q-grams are looked up in an index of the b
 hits are counted in overlapping bands of diagonals, and only bands with enough hits for the
 edit budget are verified by an alignment confined to the band.
 
-Long benchmark texts are cut into overlapping passages, so a document that quotes a part of
-one is found as well.
+Long benchmark texts are cut into overlapping passages, of two lengths.  The long ones leave
+room for edits that stand close together; the short ones are set so densely that any quote of
+``QUOTE`` bytes holds a whole one.  Texts under ``SHORTEST`` bytes leave no room for edits:
+they are found word for word, as a whole.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,6 +26,7 @@ from parcelflow.llm.shingles import text_slices
 
 Q = 8
 PASSAGE, STEP, SHORTEST = 200, 100, 50  # bytes
+QUOTE, PART = 150, 100  # bytes: the shortest quote that is always found, and the passage it holds
 EDITS = 0.08  # of a passage's length
 INDEX_BYTES = 8_000_000  # benchmark text looked up in one pass; a larger benchmark takes more passes
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -41,18 +45,43 @@ def _bucket(grams: np.ndarray) -> np.ndarray:
 
 
 def passages(items: list[tuple[int, str]]) -> list[tuple[int, np.ndarray]]:
-    """The passages to look for, as lower-case bytes; texts under 50 bytes are too short to tell."""
+    """The passages to look for, as lower-case bytes."""
     out = []
     for item, text in items:
         data = _LOWER[np.frombuffer((text or "").strip().encode(), np.uint8)]
-        if len(data) >= SHORTEST:
-            starts = range(0, max(len(data) - PASSAGE, 0) + 1, STEP)
-            out += [(item, data[s : s + PASSAGE]) for s in starts]
-            if len(data) > PASSAGE and (len(data) - PASSAGE) % STEP:
-                out.append((item, data[-PASSAGE:]))
+        if 0 < len(data) <= PART:
+            out.append((item, data))
+        elif len(data):
+            for size, step in ((PASSAGE, STEP), (PART, QUOTE - PART + 1)):
+                out += [(item, data[s : s + size]) for s in range(0, max(len(data) - size, 0) + 1, step)]
+                if len(data) > size and (len(data) - size) % step:
+                    out.append((item, data[-size:]))
     return out
 
 
+def _most_edits(length):
+    """Edits that a passage of ``length`` bytes may have."""
+    return (length * EDITS * (length >= SHORTEST)).astype(np.int64)
+
+
+def _quotes(text: np.ndarray, words: np.ndarray) -> bool:
+    """Whether ``text`` holds ``words`` as they are, and not as parts of longer words."""
+    letter = rb"[a-z0-9\x80-\xff]"
+    return re.search(rb"(?<!%b)%b(?!%b)" % (letter, re.escape(words.tobytes()), letter), text.tobytes()) is not None
+
+
+def _tiny_matches(data: np.ndarray, offsets: np.ndarray, index: Index) -> Iterator[tuple[int, int]]:
+    """Text and item of each match of an item that is shorter than a q-gram."""
+    whole = data.tobytes() if any(len(p) < Q for _, p in index.passages) else b""
+    for item, words in index.passages:
+        at = whole.find(words.tobytes()) if len(words) < Q else -1
+        while at >= 0:
+            doc = int(np.searchsorted(offsets, at, "right")) - 1
+            if _quotes(data[offsets[doc] : offsets[doc + 1]], words):
+                yield doc, item
+            at = whole.find(words.tobytes(), int(offsets[doc + 1]))
+
+
 class Index:
     """The q-grams of all passages, sorted, with a bitmap that turns most look-ups away."""
 
@@ -100,11 +129,12 @@ def _search(texts: pa.Array, index: Index) -> list[tuple[int, int, int]]:
     if index.passages:
         for first, data, offsets in text_slices(texts):
             data = _LOWER[data]
+            rows += [(first + doc, item, 0) for doc, item in _tiny_matches(data, offsets, index)]
             position, passage, at = index.hits(_grams(data))
             doc = np.searchsorted(offsets, position, "right") - 1
             position = position - offsets[doc]
             lengths = np.array([len(p) for _, p in index.passages])
-            needs = lengths - Q + 1 - (lengths * EDITS).astype(np.int64) * Q
+            needs = lengths - Q + 1 - _most_edits(lengths) * Q
             pair = doc * len(lengths) + passage
             enough = np.bincount(pair)[pair] >= needs[passage]
             doc, passage, at, position = doc[enough], passage[enough], at[enough], position[enough]
@@ -124,6 +154,11 @@ def _search(texts: pa.Array, index: Index) -> list[tuple[int, int, int]]:
                 if (d, item) in done:
                     continue
                 text = data[offsets[d] : offsets[d + 1]]
+                if len(letters) < SHORTEST:
+                    if _quotes(text, letters):
+                        done.add((d, item))
+                        rows.append((first + d, item, 0))
+                    continue
                 most = int(len(letters) * EDITS)
                 edits = banded_edits(letters, text, b * width - PASSAGE - width // 2, 3 * width, most)
                 if edits <= most:
@@ -165,6 +200,7 @@ def _passes(benchmark: DataFrame, act: Callable) -> Iterator[Callable]:
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, edits`` for every document that holds a passage of a benchmark item.
 
+    Every word-for-word quote of ``QUOTE`` bytes is found, and shorter items as a whole.
     ``docs`` has ``doc_id, text``, ``benchmark`` has ``item_id, text``.  Case and kinds of
     white space do not count.  Null and empty texts match nothing; repeated rows give one
     match; other columns are ignored.

@@ -65,6 +65,18 @@ def test_finds_edited_passages_only(spark, monkeypatch):
     assert {(r.doc_id, r.item_id) for r in benchmark_matches(docs, items).collect()} == expected
 
 
+def test_finds_every_long_quote_and_short_items_whole(spark):
+    rng = random.Random(2)
+    item = "".join(rng.choices("abcdefghij ", k=600)).replace("  ", "ab").strip()
+    filler = "".join(rng.choices("klmnopqrs ", k=300))
+    docs = [(s, f"{filler} {item[s : s + 150]} {filler}") for s in range(0, len(item) - 150, 7)]
+    docs += [(1000, f"{filler} {item[40:260]}"), (1001, "So: What is\nthe tallest peak? Tell"), (1002, "what is the tallest peaks"),
+             (1003, "say Xyzzy!"), (1004, "xyzzys"), (1005, "xyz"), (1006, "zy")]
+    items = [(1, item), (2, "what is the tallest peak"), (3, "xyzzy")]
+    found = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, 1) for i, _ in docs[:-6]} | {(1001, 2), (1003, 3)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "x " * 100)], "doc_id long, text string")
     items = docs.withColumnRenamed("doc_id", "item_id")
