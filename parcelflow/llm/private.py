@@ -4,8 +4,10 @@ Strict patterns with checks (parts, digits, checksum) find e-mail and IP address
 phone numbers; these spans always count.  Looser patterns propose more spans, which may
 overlap, and boosted trees score each from its format and the text around it.  The trees
 learn from a sample of the corpus: strict spans, also rewritten the way people disguise or
-shorten them, against other candidates and damaged spans.  For each kind, the lowest score
-that was right often enough on spans kept out of the fit is its threshold.
+shorten them, against other candidates and damaged spans.  The sample is drawn for each kind
+from the documents that hold a candidate of it, so a rare kind is not lost in a large corpus;
+kinds with few strict spans share trees that learn from all kinds.  The lowest score that was
+right often enough on spans kept out of the fit is the threshold.
 """
 
 from __future__ import annotations
@@ -19,12 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.llm.samples import labelled_sample
+from parcelflow.session import fresh_dir, stored
 
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE_ROWS = 20_000  # documents that the trees learn from
 PRECISION = 0.98  # wanted of added spans, on spans kept out of the fit
-FEWEST = 30  # strict spans of a kind needed to learn more of it
+FEWEST = 30  # strict spans of a kind needed for trees of its own
 Span = tuple[int, int, int]  # start, number of the kind, end
 
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -179,14 +181,34 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["kind", "label", "features"])
 
 
+def _kinds_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``doc_id, kind`` for each kind that a text holds a span or a candidate of."""
+    for batch in batches:
+        rows = [(i, kind) for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+                for kind in sorted({s[1] for s in strict_spans(text) + loose_spans(text)})]
+        ids, kinds = list(zip(*rows)) or [(), ()]
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(kinds, pa.int32())], ["doc_id", "kind"])
+
+
+def _sample(docs: DataFrame, most: int) -> DataFrame:
+    """About ``most`` texts, as many for each kind, chosen by a hash of their id among those
+    that hold a candidate of the kind."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    held = stored(docs.mapInArrow(_kinds_held, "doc_id long, kind int"), f"{fresh_dir(docs.sparkSession, 'private')}/held")
+    share = held.groupBy("kind").agg((F.lit(most / len(KINDS)) / F.count(F.lit(1))).alias("share"))
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000_000)) < F.col("share") * 1e9
+    return docs.join(F.broadcast(held.join(F.broadcast(share), "kind").where(drawn).select("doc_id").distinct()), "doc_id", "left_semi")
+
+
 def learn_private(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict[int, tuple[Trees, float]]:
-    """For each kind with enough examples its trees and threshold."""
-    sample = labelled_sample(docs.select("doc_id", "text").where("text IS NOT NULL"), sample_rows).select("text")
-    rows = sample.mapInArrow(_examples, "kind int, label int, features array<double>").toPandas()
+    """For each kind its trees and threshold; none only if no sampled text has a strict span."""
+    rows = _sample(docs, sample_rows).select("text").mapInArrow(_examples, "kind int, label int, features array<double>").toPandas()
     rows = rows.assign(key=rows["features"].map(tuple)).sort_values(["kind", "label", "key"])
+    many = [kind for kind in range(len(KINDS)) if rows["label"][rows["kind"] == kind].sum() >= 2 * FEWEST]
+    few = [kind for kind in range(len(KINDS)) if kind not in many]
     models = {}
-    for kind, own in rows.groupby("kind"):
-        if own["label"].sum() < 2 * FEWEST:
+    for kinds, own in [([kind], rows[rows["kind"] == kind]) for kind in many] + [(few, rows)] * bool(few):
+        if not own["label"].any():
             continue
         x, y = np.stack(own["features"]), own["label"].to_numpy(float)
         held = np.arange(len(y)) % 3 == 0
@@ -196,7 +218,7 @@ def learn_private(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict[int,
         right = np.cumsum(y[held][order]) / np.arange(1, len(order) + 1)
         good = np.flatnonzero(right >= PRECISION)
         if len(good):
-            models[int(kind)] = trees, max(0.5, float(scores[order][good[-1]]))
+            models |= dict.fromkeys(kinds, (trees, max(0.5, float(scores[order][good[-1]]))))
     return models
 
 

@@ -26,6 +26,18 @@ def test_trees_learn_an_interaction():
     assert (got == y[1000:]).mean() > 0.93
 
 
+def test_rare_kind_is_learned_too(spark):
+    rng = random.Random(3)  # made-up people and numbers
+    rows = [(i, f"call +1 ({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)} now") for i in range(200)]
+    rows += [(1000 + i, f"mail joe{i}@host{i}.example.org today") for i in range(12)]
+    rows += [(2000 + i, "nothing to see in these words") for i in range(4000)]
+    rows += [(9000, "mail ann (at) host3.example.org today")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in private_spans(docs, sample_rows=800).collect()}
+    assert [(s.kind, s.strict) for s in got[9000]] == [("email", False)]
+    assert not any(got[2000 + i] for i in range(4000))
+
+
 def test_adds_disguised_spans_and_leaves_clean_text(spark):
     rng, rows = random.Random(6), []
     words = ["lorem", "ipsum", "dolor", "at", "sit.", "amet,", "2021", "(see", "p.", "12)", "3.5"]
