@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.llm import chat, decontaminate, language, line_dedup, mixing, ngram_join, private, quality, records, topk
-from parcelflow.session import fresh_dir
+from parcelflow.llm import chat, decontaminate, language, line_dedup, manifest, mixing, ngram_join, private, quality, records, topk
+from parcelflow.session import fresh_dir, stored
 from parcelflow.sources.tables import table_path
 
 
@@ -92,3 +92,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best inner products of every hundredth embedding with all others."""
     return topk.nearest_vectors(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def manifest_check(docs: DataFrame, received: DataFrame) -> DataFrame:
+    """The manifest of ``docs`` as stored, and whether each received document agrees with it."""
+    listed = stored(manifest.build_manifest(docs), f"{fresh_dir(docs.sparkSession, 'manifest')}/listed")
+    return manifest.verify_documents(listed, received).select(
+        "doc_id", *[F.lower(F.hex(c)).alias(c) for c in ("leaf", "subroot", "root")],
+        manifest.proof_digest(F.col("path")).alias("proof_sha256"), "folded_root", "verified")
