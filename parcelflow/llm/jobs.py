@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.llm import chat, decontaminate, language, line_dedup, manifest, mixing, ngram_join, private, quality, records, topk
+from parcelflow.llm import chat, decontaminate, language, line_dedup, manifest, mixing, ngram_join, odd_sketches, private, quality, records, topk
 from parcelflow.session import fresh_dir, stored
 from parcelflow.sources.tables import table_path
 
@@ -30,6 +30,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return ngram_join.similar_groups(_read(spark, data_dir, "documents"))
 
 
+def kept_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near duplicates on word pairs, and the document kept of each."""
+    return odd_sketches.near_duplicates(_read(spark, data_dir, "documents")).withColumn("kept", F.expr("doc_id = component_id"))
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that nearly repeats another one, with the line that is kept for it."""
     return line_dedup.repeated_lines(_read(spark, data_dir, "documents"))
