@@ -20,18 +20,13 @@ from parcelflow.operators.regions import requested_regions
 from parcelflow.plans.common import load
 from parcelflow.session import fresh_dir
 from parcelflow.sources.sinks import read_regions, write_regions
-from parcelflow.sources.tables import ORD
+from parcelflow.sources.tables import ORD, read_or_empty
 
 LOG_SCHEMA = "version int, folder string, LoadID bigint, part bigint"
 
 
 def _read_log(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(f"{path}/_log")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], LOG_SCHEMA)
-        raise
+    return read_or_empty(spark, f"{path}/_log", LOG_SCHEMA)
 
 
 def _pending_loads(spark, path, *tables: DataFrame):

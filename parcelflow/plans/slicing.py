@@ -23,6 +23,7 @@ from parcelflow.operators.regions import cascade, region_keys, requested_regions
 from parcelflow.plans.common import load, run_concurrently
 from parcelflow.session import fresh_dir
 from parcelflow.sources.sinks import write_regions
+from parcelflow.sources.tables import read_or_empty
 
 MANIFEST = "_manifest"
 
@@ -41,13 +42,7 @@ def slice_tables(tables: dict, regions: DataFrame, fan_out: bool = False) -> dic
 
 
 def read_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = "table_name string, region string, run_id string"
-    try:
-        return spark.read.schema(schema).parquet(f"{out_dir}/{MANIFEST}")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    return read_or_empty(spark, f"{out_dir}/{MANIFEST}", "table_name string, region string, run_id string")
 
 
 def finished_regions(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ GCS), so executors read the archives in place.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zipfile
 
@@ -49,6 +50,14 @@ def list_members(paths, members=None):
     return items
 
 
+def fingerprint(path: str) -> str:
+    """What an archive holds: a digest of its members' names, sizes and checksums, all of which
+    stand in the archive's directory, so no member is read."""
+    with _open(path) as fh, zipfile.ZipFile(fh) as zf:
+        members = sorted((normalize_member(i.filename), i.file_size, i.CRC) for i in zf.infolist())
+    return hashlib.sha256(repr(members).encode()).hexdigest()
+
+
 def _read_members(batches, batch_lines: int):
     for batch in batches:
         for path, archive, stored, member in zip(*[batch.column(i).to_pylist() for i in range(4)]):

@@ -14,17 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "version long, folder string"
-
+from parcelflow.sources.tables import read_or_empty
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet table at ``path``, or an empty one with ``schema`` when absent."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+LOG_SCHEMA = "version long, folder string"
 
 
 class VersionLog:

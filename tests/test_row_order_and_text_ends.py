@@ -3,7 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from parcelflow.operators.market import price_outliers_by_zip
-from parcelflow.sources.extract import decoded, parse_member
+from parcelflow.sources.extract import parse_lines
 from parcelflow.sources.tables import with_file_order
 
 
@@ -22,10 +22,10 @@ def test_order_follows_file_numbers(spark, tmp_path):
 
 def test_only_the_last_carriage_return_goes(spark):
     # Damaged lines made up for the test.
-    lines = spark.createDataFrame([(1, bytearray(b"a|12\r\r")), (2, bytearray(b"a|12\x85")), (3, bytearray(b"a|12\r"))],
-                                  "n int, line binary")
-    got = parse_member(decoded(lines), [("name", False), ("count", True)]).orderBy("n").collect()
-    assert [(r["text"], r["_reason"]) for r in got] == [("a|12\r", "bad_integer"), ("a|12\x85", "bad_integer"), ("a|12", None)]
+    lines = spark.createDataFrame([(1, "m", bytearray(b"a|12\r\r")), (2, "m", bytearray(b"a|12\x85")), (3, "m", bytearray(b"a|12\r"))],
+                                  "n int, member string, line binary")
+    got = parse_lines(lines, {"m": ("people", [("name", False), ("count", True)])}).orderBy("n").collect()
+    assert [(r["values"][1], r["status"]) for r in got] == [("12\r", "bad_integer"), ("12\x85", "bad_integer"), ("12", "staged")]
 
 
 def test_a_tenth_of_the_median_is_no_outlier(spark):

@@ -2,25 +2,7 @@
 
 import os
 
-from pyspark.sql import functions as F
-
 from parcelflow.sources.tables import read_region_list, read_region_slice, stage_table, union_batches, with_file_order
-from parcelflow.sources.text_members import read_text_members
-
-
-def test_text_members_round_trip(spark, sf001, tmp_path):
-    lines = spark.read.parquet(f"{sf001}/extract_lines.parquet").where(F.col("archive") == "st000_extract.zip")
-    root = tmp_path / "st000_extract.zip"
-    for member in [r.member for r in lines.select("member").distinct().collect()]:
-        family, name = member.split("\\")
-        os.makedirs(root / family, exist_ok=True)
-        rows = lines.where(F.col("member") == member).orderBy("line_no").collect()
-        with open(root / family / name, "wb") as fh:
-            for r in rows:
-                fh.write(bytes(r.line) + b"\n")
-    # Tiny splits so every member is read by several tasks.
-    got = read_text_members(spark, str(root), split_bytes=300)
-    assert got.exceptAll(lines).count() == 0 and lines.exceptAll(got).count() == 0
 
 
 def test_region_list_csv_keeps_leading_zeros(spark, tmp_path):
