@@ -10,6 +10,7 @@ a stopped run wrote without an entry is never read.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,3 +164,47 @@ def incremental_parcel_sales(spark: SparkSession, data_dir: str) -> DataFrame:
                     t["trans_property"].where(F.col("LoadID").isin(ids)))
     schema = P.drop_ordinals(P.assemble(t, regions)["parcel_sales"]).schema
     return read_regions(spark, f"{store.path}/parcel_sales", schema)
+
+
+class SalesChangeFeed:
+    """The parcel sales that each deed load adds or changes, published below ``path``.
+
+    ``changes`` holds one folder per run and in it one per load; the log names the runs that
+    ended and the last load of each.  A run publishes the loads after the last one, so a rerun
+    repeats none, and what a stopped run wrote is never read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def _runs(self) -> list:
+        return read_or_empty(self.spark, f"{self.path}/_log", "last long, folder string").collect()
+
+    def publish(self, tables: dict, regions: DataFrame) -> int | None:
+        """Publish the loads of ``tables`` that are new; returns the last load published so far."""
+        after = max((r.last for r in self._runs()), default=-2**63)
+        newest = max((r[0] for name in S.TRANSACTION_TABLES for r in tables[name].agg(F.max("LoadID")).collect() if r[0] is not None), default=after)
+        if newest > after:
+            out = P.assemble(tables, regions)
+            folder = f"{self.path}/changes/{uuid.uuid4().hex}"
+            (P.sales_changes(out["transactions"], out["characteristics"], after)
+             .repartition("LoadID", "region").write.mode("errorifexists").partitionBy("LoadID").parquet(folder))
+            self.spark.createDataFrame([(newest, folder)], "last long, folder string").coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
+        return newest if newest > -2**63 else None
+
+    def changes(self) -> DataFrame:
+        """All changes published so far."""
+        columns = ["LoadID", "change", *S.PARCEL_SALES_COLUMNS]
+        types = dict.fromkeys(["lat_match", "long_match"], "int") | dict.fromkeys(["TransNum", *S.BIGINT_COLUMNS], "bigint")
+        schema = ", ".join(f"`{c}` {types.get(c, 'string')}" for c in columns)
+        runs = [self.spark.read.schema(schema).parquet(r.folder) for r in self._runs()]
+        return reduce(DataFrame.unionByName, runs, self.spark.createDataFrame([], schema)).select(*columns)
+
+
+def parcel_sales_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of parcel sales that each monthly deed load adds or changes."""
+    tables = load(spark, data_dir, *S.STAGED_TABLES)
+    regions = requested_regions(spark.read.parquet(f"{data_dir}/zip_requests.parquet"))
+    feed = SalesChangeFeed(spark, fresh_dir(spark, "parcel_sales_changes"))
+    feed.publish(tables, regions)
+    return feed.changes()

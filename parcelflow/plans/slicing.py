@@ -3,7 +3,7 @@ missing.
 
 All regions are sliced in one pass: anchors are filtered against the broadcast region
 list, keys carried to children by one equi-join each, and every table written once,
-partitioned by region.  After the data commits, the finished ``(table, region)`` pairs
+partitioned by region, rows in source order (``_ord``).  After the data commits, the finished ``(table, region)`` pairs
 (empty ones included) are appended to the manifest; a rerun anti-joins the requested
 regions against it, so an interrupted run resumes where it stopped and a complete rerun
 writes nothing.
@@ -19,26 +19,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from parcelflow import schema as S
+from parcelflow.operators import parcel_sales as P
 from parcelflow.operators.regions import cascade, region_keys, requested_regions, select_regions
 from parcelflow.plans.common import load, run_concurrently
-from parcelflow.session import fresh_dir
+from parcelflow.session import fresh_dir, stored
 from parcelflow.sources.sinks import write_regions
-from parcelflow.sources.tables import read_or_empty
+from parcelflow.sources.tables import ORD, read_or_empty, read_region_slice
 
 MANIFEST = "_manifest"
 
 
-def slice_tables(tables: dict, regions: DataFrame, fan_out: bool = False) -> dict:
-    """Lazy slices of the seven staged tables for ``regions``, each with ``region``."""
-    main = select_regions(tables["asmt_main"], regions)
-    props = select_regions(tables["trans_property"], regions)
-    row_keys = region_keys(main, "RowID", fan_out)
-    trans_keys = region_keys(props, "TransId", fan_out)
-    out = {"asmt_main": main, "trans_property": props,
-           "trans_main": cascade(tables["trans_main"], trans_keys, "TransId")}
-    for child in ("asmt_building", "asmt_sale", "asmt_garage", "asmt_pool"):
-        out[child] = cascade(tables[child], row_keys, "RowID")
-    return {name: out[name] for name in S.STAGED_TABLES}
+def slice_tables(tables: dict, regions: DataFrame, work_dir: str, fan_out: bool = False) -> dict:
+    """Lazy slices of the seven staged tables for ``regions``, each with ``region``.
+
+    The keys that lead to the child tables are written below ``work_dir`` first, so each anchor
+    is filtered once, not once for every child.
+    """
+    anchors = {name: select_regions(tables[name], regions) for name in S.ANCHOR_KEYS}
+    keys = dict(zip(anchors, run_concurrently(
+        (lambda n=n, df=df: stored(region_keys(df, S.ANCHOR_KEYS[n], fan_out), f"{work_dir}/{n}")) for n, df in anchors.items())))
+    children = {name: cascade(tables[name], keys[S.ANCHOR_OF[name]], key) for name, key in S.CHILD_KEYS.items()}
+    return {name: (anchors | children)[name] for name in S.STAGED_TABLES}
 
 
 def read_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -72,12 +73,8 @@ def slice_by_region_to(spark: SparkSession, tables: dict, regions: DataFrame, ou
     pending.write.mode("errorifexists").parquet(pending_path)
     pending = spark.read.parquet(pending_path)
 
-    def writer(name, df):
-        data = df.drop(*[c for c in df.columns if c.startswith("_ord")])
-        order = [S.ANCHOR_KEYS.get(name) or S.CHILD_KEYS[name]]
-        return lambda: write_regions(data, f"{out_dir}/{name}", order=order)
-
-    run_concurrently(writer(n, df) for n, df in slice_tables(tables, pending, fan_out).items())
+    slices = slice_tables(tables, pending, f"{out_dir}/_keys/{run_id}", fan_out)
+    run_concurrently((lambda n=n, df=df: write_regions(df, f"{out_dir}/{n}", order=[ORD])) for n, df in slices.items())
     names = F.explode(F.array(*[F.lit(t) for t in S.STAGED_TABLES])).alias("table_name")
     (pending.select(names, "region", F.lit(run_id).alias("run_id"))
      .write.mode("append").parquet(f"{out_dir}/{MANIFEST}"))
@@ -112,3 +109,21 @@ def regions_written(spark: SparkSession, out_dir: str, run_id: str) -> DataFrame
     """``(region, tables_written)`` recorded in the manifest by run ``run_id``."""
     m = read_manifest(spark, out_dir).where(F.col("run_id") == run_id)
     return m.groupBy("region").agg(F.count(F.lit(1)).cast("int").alias("tables_written"))
+
+
+def build_from_slices(spark: SparkSession, slices_dir: str, regions=None) -> DataFrame:
+    """Parcel sales of the stored slices, or of some ``regions`` of them only.
+
+    Every join stays within a region, and only the folders of the wanted regions are read, so
+    a region can be rebuilt without the full tables or any other region.
+    """
+    slices = {name: read_region_slice(spark, slices_dir, name, regions) for name in S.STAGED_TABLES}
+    return P.drop_ordinals(P.assemble_slices(slices)["parcel_sales"])
+
+
+def parcel_sales_from_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the slices of the requested regions, then build their parcel sales from these alone."""
+    out_dir = fresh_dir(spark, "parcel_sales_from_slices")
+    regions = requested_regions(spark.read.parquet(f"{data_dir}/zip_requests.parquet"))
+    slice_by_region_to(spark, load(spark, data_dir, *S.STAGED_TABLES), regions, out_dir)
+    return build_from_slices(spark, out_dir)

@@ -89,3 +89,17 @@ PARCEL_SALES_COLUMNS = (
     + BUILDING_COLUMNS + GARAGE_ROLLUP_COLUMNS + POOL_ROLLUP_COLUMNS
     + ["lat_match", "long_match", "TransNum"]
 )
+
+BIGINT_COLUMNS = {"ImportParcelID", "TaxYear", "NoOfBuildings", "BuildingOrImprovementNumber", "YearBuilt", "EffectiveYearBuilt",
+                  "SaleSeqNum", "TransId", "PropertySequenceNumber", "LoadID"}
+
+# The columns of each staged table that the analysis tables are built from.
+ANALYSIS_COLUMNS = {
+    "asmt_main": MAIN_COLUMNS,
+    "asmt_building": ["RowID"] + BUILDING_COLUMNS,
+    "asmt_sale": ["RowID"] + ASSESSOR_SALE_COLUMNS,
+    "asmt_garage": ["RowID", "BuildingOrImprovementNumber"] + GARAGE_ROLLUP_COLUMNS,
+    "asmt_pool": ["RowID", "BuildingOrImprovementNumber"] + POOL_ROLLUP_COLUMNS,
+    "trans_property": ["TransId"] + DEED_PROPERTY_COLUMNS + ["LoadID"],
+    "trans_main": DEED_COLUMNS + ["LoadID"],
+}

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelflow import schema as S
+
 ORD = "_ord"
 _ROW_BITS, _SPLIT_BITS = 32, 10  # rows of a file; files of a task.  2**21 tasks remain.
 
@@ -90,13 +92,9 @@ def read_region_list(spark: SparkSession, path: str, column: str = "zipcode") ->
     return requested_regions(df, column)
 
 
-def read_region_slice(spark: SparkSession, slices_dir: str, table: str, schema, regions=None) -> DataFrame:
-    """A stored table slice, optionally only some regions (folders are pruned)."""
-    from pyspark.sql.types import StringType, StructField, StructType
-
-    full = StructType([f for f in schema.fields if f.name != "region" and not f.name.startswith("_ord")]
-                      + [StructField("region", StringType())])
-    df = spark.read.schema(full).parquet(f"{slices_dir.rstrip('/')}/{table}")
-    if regions is not None:
-        df = df.where(F.col("region").isin(list(regions)))
-    return df
+def read_region_slice(spark: SparkSession, slices_dir: str, table: str, regions=None) -> DataFrame:
+    """The analysis columns of a stored table slice with ``region`` and ``_ord``, optionally of
+    some regions only (other folders are not read)."""
+    columns = [f"`{c}` {'bigint' if c in S.BIGINT_COLUMNS else 'string'}" for c in S.ANALYSIS_COLUMNS[table]]
+    df = spark.read.schema(", ".join([*columns, f"{ORD} bigint", "region string"])).parquet(f"{slices_dir.rstrip('/')}/{table}")
+    return df if regions is None else df.where(F.col("region").isin(list(regions)))

@@ -4,15 +4,18 @@ import csv
 import glob
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from parcelflow import schema as S
 from parcelflow.operators.regions import requested_regions
 from parcelflow.plans import assembly, loads
-from parcelflow.plans.common import load
+from parcelflow.plans.common import load, reference_sql
 from parcelflow.plans.loads import DeedTable, load_batches
-from parcelflow.plans.slicing import regions_written, slice_by_region_to
+from parcelflow.plans.slicing import build_from_slices, parcel_sales_from_slices, regions_written, slice_by_region_to
+from tests.frames import golden
+from tests.oracle import compare
 
 
 def _same(a, b):
@@ -99,3 +102,22 @@ def test_exported_parcel_sales_lines_are_ordered(spark, sf001, tmp_path):
         assert keys == sorted(keys)
         expected = out["parcel_sales"].where(F.col("region") == region).count()
         assert len(rows) == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_slices_are_enough_to_build_from(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    assert compare(parcel_sales_from_slices(spark, data_dir), reference_sql("build_parcel_sales"), data_dir) is None
+
+
+def test_a_region_is_built_from_its_own_slices(spark, tmp_path):
+    """Rows arrive in another order than the source had, and one region is empty."""
+    tables, _ = golden(spark)
+    regions = spark.createDataFrame([("33101",), ("02134",), ("00000",)], "region string")
+    slice_by_region_to(spark, tables, regions, str(tmp_path / "all"))
+    slice_by_region_to(spark, {n: df.orderBy(F.desc("_ord")) for n, df in tables.items()}, regions.where("region = '33101'"), str(tmp_path / "one"))
+    whole = build_from_slices(spark, str(tmp_path / "all"))
+    one = build_from_slices(spark, str(tmp_path / "one"))
+    assert one.count() == 6 and _same(one, whole.where("region = '33101'"))
+    assert _same(one, build_from_slices(spark, str(tmp_path / "all"), ["33101"]))
+    assert build_from_slices(spark, str(tmp_path / "all"), ["00000"]).count() == 0

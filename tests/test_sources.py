@@ -44,6 +44,6 @@ def test_read_region_slice_prunes(spark, sf001, tmp_path):
     t = load(spark, sf001, *S.STAGED_TABLES)
     regions = spark.createDataFrame([("04493",), ("38312",)], "region string")
     slice_by_region_to(spark, t, regions, str(tmp_path / "s"))
-    one = read_region_slice(spark, str(tmp_path / "s"), "asmt_main", t["asmt_main"].schema, ["04493"])
+    one = read_region_slice(spark, str(tmp_path / "s"), "asmt_main", ["04493"])
     assert {r.region for r in one.select("region").distinct().collect()} <= {"04493"}
     assert one.count() == t["asmt_main"].where("PropertyZip = '04493'").count()
