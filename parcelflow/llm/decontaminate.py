@@ -29,6 +29,7 @@ PASSAGE, STEP, SHORTEST = 200, 100, 50  # bytes
 QUOTE, PART = 150, 100  # bytes: the shortest quote that is always found, and the passage it holds
 EDITS = 0.08  # of a passage's length
 INDEX_BYTES = 8_000_000  # benchmark text looked up in one pass; a larger benchmark takes more passes
+TEXT_BYTES = 250_000  # document text searched at once, or one document
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _LOWER[[9, 10, 11, 12, 13]] = 32
@@ -127,7 +128,7 @@ def _search(texts: pa.Array, index: Index) -> list[tuple[int, int, int]]:
     """Row of the text, item and edits of every match."""
     rows = []
     if index.passages:
-        for first, data, offsets in text_slices(texts):
+        for first, data, offsets in text_slices(texts, TEXT_BYTES):
             data = _LOWER[data]
             rows += [(first + doc, item, 0) for doc, item in _tiny_matches(data, offsets, index)]
             position, passage, at = index.hits(_grams(data))
@@ -135,8 +136,8 @@ def _search(texts: pa.Array, index: Index) -> list[tuple[int, int, int]]:
             position = position - offsets[doc]
             lengths = np.array([len(p) for _, p in index.passages])
             needs = lengths - Q + 1 - _most_edits(lengths) * Q
-            pair = doc * len(lengths) + passage
-            enough = np.bincount(pair)[pair] >= needs[passage]
+            _, own, hits = np.unique(doc * len(lengths) + passage, return_inverse=True, return_counts=True)
+            enough = hits[own] >= needs[passage]
             doc, passage, at, position = doc[enough], passage[enough], at[enough], position[enough]
             width = 2 * int(PASSAGE * EDITS) + 1
             need = needs[passage]
