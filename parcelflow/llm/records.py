@@ -12,10 +12,13 @@ task reports enter the manifest, so lost or repeated tasks do no harm.
 
 from __future__ import annotations
 
+import sys
 import uuid
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -89,8 +92,8 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         for first in range(0, len(texts), 200):
             words = [text.replace("\n", " ").split(" ") for text in texts.slice(first, 200).to_pylist()]
-            if len(self.known) > _WORDS_KEPT:
-                self.known = {}
+            if len(self.known) > _WORDS_KEPT:  # the older half goes
+                self.known = dict(islice(self.known.items(), _WORDS_KEPT // 2, None))
             new = set().union(*words).difference(self.known)
             if new:
                 self._learn(list(new))
@@ -99,10 +102,21 @@ class WordEncoder:
                 yield b"".join(map(known, own))
 
 
+def _encoder(tokenizer: str) -> WordEncoder:
+    """The encoder of this worker process, which keeps the words it knows from task to task.
+
+    Tasks bring their own copy of this module, so the encoder is held where modules are.
+    """
+    kept = sys.modules.setdefault("parcelflow_kept_encoders", ModuleType("parcelflow_kept_encoders")).__dict__
+    if tokenizer not in kept:
+        kept[tokenizer] = WordEncoder(tokenizer)
+    return kept[tokenizer]
+
+
 def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
     from pyspark import TaskContext
 
-    encoder, rows, offset, tokens = WordEncoder(tokenizer), [], 0, 0
+    encoder, rows, offset, tokens = _encoder(tokenizer), [], 0, 0
     store, root = fs.FileSystem.from_uri(folder)
     name = f"{root}/{uuid.uuid4().hex}"
     end = end_id.to_bytes(encoder.id_bytes, "little")
