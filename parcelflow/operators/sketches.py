@@ -57,25 +57,16 @@ def stratified_sale_sample(sale_df: DataFrame, fraction: float = 0.01, seed: int
     """Each priced sale with a ZIP kept with probability ``fraction``; a ZIP left empty
     keeps one of its sales, each equally likely (the one with the smallest draw).
 
-    A ZIP's sample never exceeds ``1 + fraction * n + 4 * sqrt(fraction * n)`` rows: in
-    the rare ZIP whose independent draws overshoot, only its smallest draws are kept.
-    That can only happen to a handful of small ZIPs, so the ranking runs over a few
-    rows, never over a large ZIP's sales.
+    Draws depend on the sale alone, so the same seed gives the same sample however the table
+    is split, and a ZIP's sample size varies as that of independent draws does.
     """
     pop = (sale_df.where(F.col("price").isNotNull() & F.col("region").isNotNull())
            .withColumn("_u", _uniform(seed, "TransId", "ImportParcelID")))
     cols = ["ImportParcelID", "TransId", "region", F.col("price").cast("decimal(18,2)").alias("price")]
     per_zip = pop.groupBy("region").agg(
-        F.count(F.lit(1)).alias("_n"),
         F.count_if(F.col("_u") < fraction).alias("_k"),
         F.min_by(F.struct("ImportParcelID", "TransId", "price"), "_u").alias("_f"))
-    per_zip = per_zip.withColumn("_cap", F.floor(1 + fraction * F.col("_n") + 4 * F.sqrt(fraction * F.col("_n"))))
-    kept = pop.where(F.col("_u") < fraction)
-    over = per_zip.where(F.col("_k") > F.col("_cap")).select("region", "_cap")
-    within = kept.join(over, "region", "left_anti").select(*cols)
-    w = Window.partitionBy("region").orderBy("_u", "TransId", "ImportParcelID")
-    trimmed = (kept.join(over, "region").withColumn("_r", F.row_number().over(w))
-               .where(F.col("_r") <= F.col("_cap")).select(*cols))
+    kept = pop.where(F.col("_u") < fraction).select(*cols)
     fallback = per_zip.where(F.col("_k") == 0).select(
         "_f.ImportParcelID", "_f.TransId", "region", F.col("_f.price").cast("decimal(18,2)").alias("price"))
-    return within.unionByName(trimmed).unionByName(fallback)
+    return kept.unionByName(fallback)

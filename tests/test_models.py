@@ -1,8 +1,10 @@
 """Learned estimates, measured on held-out data."""
 
+import random
+
 from pyspark.sql import functions as F
 
-from parcelflow.operators.models import YearBuiltModel, parcel_features
+from parcelflow.operators.models import YearBuiltModel, parcel_features, spatial_parcel_clusters
 from parcelflow.plans import market
 from parcelflow.plans.common import load
 
@@ -44,6 +46,22 @@ def test_clusters_assign_to_nearest_centre(spark, sf001):
     assert all(r.n == r.s for r in sizes) and len(centres) >= 2
 
 
+def test_neighbourhoods_keep_their_size(spark):
+    """A made-up town: a dense block, a tower with many parcels at one place, and scattered farms."""
+    rng = random.Random(1)
+    spots = [(25 + rng.random() / 100, -80 - rng.random() / 100) for _ in range(1500)] + [(25.5, -80.5)] * 700
+    spots += [(25 + rng.random() * 2, -80 - rng.random() * 2) for _ in range(800)]
+    rows = [(f"R{i}", i, "33101", f"{a:.6f}", f"{b:.6f}") for i, (a, b) in enumerate(spots)] + [("none", 1, "33101", None, "-80.1")]
+    roll = spark.createDataFrame(rows, "RowID string, ImportParcelID long, PropertyZip string, PropertyAddressLatitude string, PropertyAddressLongitude string")
+    got = spatial_parcel_clusters(roll, parcels_per_cluster=50, parcels_per_area=400).collect()
+    assert len(got) == len(spots)
+    sizes = {r.cluster_id: r.cluster_size for r in got}
+    assert sum(sizes.values()) == len(spots) and 40 <= len(sizes) <= 70
+    assert len({r.cluster_id for r in got if r.cluster_size >= 700}) == 1
+    again = spatial_parcel_clusters(roll.repartition(7), parcels_per_cluster=50, parcels_per_area=400).collect()
+    assert {r.RowID: r.cluster_id for r in got} == {r.RowID: r.cluster_id for r in again}
+
+
 def test_anomaly_scores_flag_outliers(spark, sf01):
     scores = market.price_anomaly_scores(spark, sf01)
     outliers = market.price_outliers_by_zip(spark, sf01).select("ImportParcelID", "TransId")

@@ -45,5 +45,5 @@ def test_stratified_sample_bounds_and_reproducible(spark, sf01):
     kept = dict(a.groupBy("region").count().collect())
     assert set(kept) == set(n)
     for region, k in kept.items():
-        assert 1 <= k <= 1 + 0.01 * n[region] + 4 * math.sqrt(0.01 * n[region])
+        assert k >= 1 and abs(k - 0.01 * n[region]) <= 6 + 6 * math.sqrt(0.01 * n[region])
     assert a.join(s.select("ImportParcelID", "TransId"), ["ImportParcelID", "TransId"], "left_anti").count() == 0
