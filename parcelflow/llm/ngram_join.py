@@ -12,8 +12,8 @@ shingle finds every link.  Two relations keep the work small:
 * Answers of a similar set.  A first pass reads only the lists of each set's first shingles
   and compares a set with the nearest and the smallest one it finds there.  Sets found to be
   linked have one answer between them, so the full index holds only lists in which several
-  groups meet, and all pairs inside a group are skipped.  Further passes merge groups in the
-  same way until no more meet; the last one compares every pair that is left.
+  groups meet, and all pairs inside a group are skipped.  A second pass merges groups in the
+  same way; the last one compares every pair that is left.
 
 Sets are compared exactly before a pair counts as a link.  Identical sets share one entry.
 A list that holds very many sets is dealt out in blocks, a pair of blocks to a task.
@@ -253,12 +253,10 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = SHINGLE_WORD
 
     linked = links(pairs(index(F.slice("head", 1, FIRST_SHINGLES), None, "first"), None, True, "first"), "first")
     labels = groups(linked)
-    entries, step = index(F.col("head"), labels, "full"), 0
-    while True:
-        more = links(pairs(entries, labels, True, f"{step}"), f"{step}")
-        if more.isEmpty():
-            break
-        linked, step = linked.unionByName(more), step + 1
+    entries = index(F.col("head"), labels, "full")
+    more = links(pairs(entries, labels, True, "near"), "near")
+    if not more.isEmpty():
+        linked = linked.unionByName(more)
         labels = groups(linked)
     rest = links(pairs(entries, labels, False, "rest"), "rest")
     if not rest.isEmpty():

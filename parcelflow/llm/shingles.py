@@ -35,7 +35,7 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(max(n - 1, 0), base, np.uint64)]))
 
 
-def text_slices(column: pa.Array, max_bytes: int = 4_000_000) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, max_bytes: int = 250_000) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of rows of at most ``max_bytes`` (or one row), as
     (first row, bytes, offsets); nulls are empty.  A text is never cut."""
     column = column.cast(pa.large_string()).fill_null("")
