@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions import iso_date, month_index, price, to_decimal
 from parcelflow.operators.deeds import current_deeds, priced_dated
-from parcelflow.operators.sequence import exact_quantile, join_on_keys
+from parcelflow.operators.sequence import exact_quantile, join_on_keys, neighbours
 
 
 def sales_per_county_month(trans_main: DataFrame) -> DataFrame:
@@ -116,16 +116,18 @@ def latest_sale_per_parcel(sale_df: DataFrame) -> DataFrame:
                                                 "s.SalesPriceAmount", "sale_count")
 
 
-def consecutive_sales(sale_df: DataFrame) -> DataFrame:
-    """Each priced, dated sale with the parcel's next one (by date, then TransId)."""
-    w = Window.partitionBy("ImportParcelID").orderBy("sale_date", "TransId")
+def consecutive_sales(sale_df: DataFrame, busy: DataFrame | None = None) -> DataFrame:
+    """Each priced, dated sale with the parcel's next one (by date, then TransId).
+
+    ``busy`` names parcels with too many sales for one task (``ImportParcelID``).
+    """
     s = priced_dated(sale_df).select("ImportParcelID", "TransId", "RecordingDate", "sale_date", "price")
-    nxt = F.lead(F.struct("TransId", "RecordingDate", "sale_date", "price")).over(w)
-    return s.withColumn("n", nxt).where(F.col("n").isNotNull())
+    return neighbours(s, ["ImportParcelID"], [F.col("sale_date"), F.col("TransId")],
+                      ["TransId", "RecordingDate", "sale_date", "price"], 1, "n", busy).where(F.col("n").isNotNull())
 
 
-def repeat_sale_pairs(sale_df: DataFrame) -> DataFrame:
-    p = consecutive_sales(sale_df)
+def repeat_sale_pairs(sale_df: DataFrame, busy: DataFrame | None = None) -> DataFrame:
+    p = consecutive_sales(sale_df, busy)
     return p.select("ImportParcelID", F.col("TransId").alias("first_trans_id"),
                     F.col("n.TransId").alias("second_trans_id"),
                     F.col("RecordingDate").alias("first_date"), F.col("n.RecordingDate").alias("second_date"),
@@ -133,8 +135,8 @@ def repeat_sale_pairs(sale_df: DataFrame) -> DataFrame:
                     F.ln(F.col("n.price").cast("double") / F.col("price").cast("double")).alias("log_price_ratio"))
 
 
-def quick_resales(sale_df: DataFrame, max_days: int = 365) -> DataFrame:
-    p = consecutive_sales(sale_df).withColumn("days_between", F.datediff("n.sale_date", "sale_date"))
+def quick_resales(sale_df: DataFrame, max_days: int = 365, busy: DataFrame | None = None) -> DataFrame:
+    p = consecutive_sales(sale_df, busy).withColumn("days_between", F.datediff("n.sale_date", "sale_date"))
     p = p.where(F.col("days_between").between(0, max_days))
     return p.select("ImportParcelID", F.col("TransId").alias("first_trans_id"),
                     F.col("n.TransId").alias("second_trans_id"), "days_between",
@@ -143,11 +145,9 @@ def quick_resales(sale_df: DataFrame, max_days: int = 365) -> DataFrame:
                     (F.col("n.price") - F.col("price")).cast("decimal(18,2)").alias("price_change"))
 
 
-def days_since_previous_sale(sale_df: DataFrame) -> DataFrame:
-    w = Window.partitionBy("ImportParcelID").orderBy("sale_date", "TransId")
+def days_since_previous_sale(sale_df: DataFrame, busy: DataFrame | None = None) -> DataFrame:
     s = sale_df.where(F.col("sale_date").isNotNull())
-    prev = F.lag(F.struct("TransId", "sale_date")).over(w)
-    return (s.withColumn("p", prev)
+    return (neighbours(s, ["ImportParcelID"], [F.col("sale_date"), F.col("TransId")], ["TransId", "sale_date"], -1, "p", busy)
             .select("ImportParcelID", "TransId", F.col("RecordingDate").alias("recording_date"),
                     F.col("p.TransId").alias("previous_trans_id"),
                     F.datediff("sale_date", "p.sale_date").alias("days_since_previous")))

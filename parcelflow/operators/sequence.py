@@ -12,11 +12,15 @@ Keys must be non-null (use an is-null flag and a coalesced value for nullable ke
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelflow.session import checkpoint_root
 
+LONG_GROUP = 1_000_000  # rows that a window function may gather in one task
+
 
 def sequence_number(df: DataFrame, keys, order, name: str, partitions: int | None = None) -> DataFrame:
     """``df`` with ``name``: 1-based position of each row within its ``keys`` group by ``order``."""
@@ -37,6 +41,49 @@ def sequence_number(df: DataFrame, keys, order, name: str, partitions: int | Non
         "_pid", "_pos", "_first", "_offset")
 
 
+def long_groups(df: DataFrame, key: str) -> DataFrame | None:
+    """The values of ``key`` that over ``LONG_GROUP`` rows share, None if there are none.
+
+    Only one value in so many rows can be among them, so they are few enough to broadcast.
+    """
+    found = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+             .where(F.col("n") > LONG_GROUP).select(key))
+    rows = found.collect()
+    return df.sparkSession.createDataFrame(rows, found.schema) if rows else None
+
+
+def _each(df: DataFrame, long: DataFrame | None, usual: Callable, split: Callable) -> DataFrame:
+    """``usual`` applied to all groups but ``long`` ones, which go through ``split``."""
+    if long is None:
+        return usual(df)
+    long = F.broadcast(long)
+    rest, some = df.join(long, long.columns, "left_anti"), df.join(long, long.columns, "left_semi")
+    return usual(rest.select(*df.columns)).unionByName(split(some.select(*df.columns)))
+
+
+def row_numbers(df: DataFrame, keys, order: list[Column], name: str, long: DataFrame | None = None) -> DataFrame:
+    """``df`` with each row's position in its group; ``long`` groups are numbered across tasks."""
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
+    return _each(df, long, lambda rows: rows.withColumn(name, number), lambda rows: sequence_number(rows, keys, order, name))
+
+
+def neighbours(df: DataFrame, keys, order: list[Column], columns: list[str], step: int, name: str,
+               long: DataFrame | None = None) -> DataFrame:
+    """``df`` with ``name``: the ``columns`` of the row ``step`` places on in its group, or null.
+
+    ``order`` must tell all rows of a group apart.  Rows of ``long`` groups find each other by
+    their numbers, so no task holds such a group.
+    """
+    there = F.lead(F.struct(*columns), step).over(Window.partitionBy(*keys).orderBy(*order))
+
+    def split(rows: DataFrame) -> DataFrame:
+        placed = sequence_number(rows, keys, order, "_at")
+        others = placed.select(*keys, (F.col("_at") - step).alias("_at"), F.struct(*columns).alias(name))
+        return placed.join(others, [*keys, "_at"], "left").drop("_at")
+
+    return _each(df, long, lambda rows: rows.withColumn(name, there), split)
+
+
 def exact_quantile(df: DataFrame, keys, value: str, q: float, name: str, partitions: int | None = None) -> DataFrame:
     """Per ``keys`` group, the ceil(q * n)-th smallest ``value`` (nulls ignored), exactly.
 

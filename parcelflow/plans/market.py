@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parcelflow.operators import deeds as D
 from parcelflow.operators import graph, indexes, linkage, models, ownership, sketches, spatial
 from parcelflow.operators import market as M
+from parcelflow.operators.sequence import long_groups
 from parcelflow.plans.common import load
 
 
@@ -16,6 +17,11 @@ def _sales(spark, data_dir, deed_columns=None):
     return D.sales(t["trans_main"], t["trans_property"], deed_columns)
 
 
+def _busy(spark, data_dir):
+    """Parcels on so many deeds that their sales are spread over tasks."""
+    return long_groups(load(spark, data_dir, "trans_property")["trans_property"], "ImportParcelID")
+
+
 def _tm(spark, data_dir):
     return load(spark, data_dir, "trans_main")["trans_main"]
 
@@ -58,17 +64,17 @@ def latest_sale_per_parcel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_sale_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive priced sales of each parcel with their log price ratio."""
-    return M.repeat_sale_pairs(_sales(spark, data_dir))
+    return M.repeat_sale_pairs(_sales(spark, data_dir), _busy(spark, data_dir))
 
 
 def quick_resales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parcels resold within a year, with the price change."""
-    return M.quick_resales(_sales(spark, data_dir))
+    return M.quick_resales(_sales(spark, data_dir), busy=_busy(spark, data_dir))
 
 
 def days_since_previous_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days between each dated sale and the parcel's previous one."""
-    return M.days_since_previous_sale(_sales(spark, data_dir))
+    return M.days_since_previous_sale(_sales(spark, data_dir), _busy(spark, data_dir))
 
 
 def multi_parcel_deeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,14 +145,14 @@ def parcel_groups_via_deeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly repeat-sales price index per county."""
     t = load(spark, data_dir, "trans_main", "trans_property")
-    pairs = M.repeat_sale_pairs(D.sales(t["trans_main"], t["trans_property"]))
+    pairs = M.repeat_sale_pairs(D.sales(t["trans_main"], t["trans_property"]), _busy(spark, data_dir))
     return indexes.repeat_sales_index(pairs, D.current_deeds(t["trans_main"], ["FIPS", "LoadID"]))
 
 
 def zip_repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly repeat-sales price index per ZIP code, for years with at least ten pairs."""
     sales = _sales(spark, data_dir)
-    return indexes.zip_repeat_sales_index(M.repeat_sale_pairs(sales), sales)
+    return indexes.zip_repeat_sales_index(M.repeat_sale_pairs(sales, _busy(spark, data_dir)), sales)
 
 
 def indexed_parcel_values(spark: SparkSession, data_dir: str) -> DataFrame:

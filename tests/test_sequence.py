@@ -31,3 +31,20 @@ def test_exact_quantile_matches_percentile_disc(spark):
         got = exact_quantile(df, ["k"], "v", q, "m", partitions=16)
         want = df.groupBy("k").agg(F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY v)").alias("m"))
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_busy_parcels_are_numbered_and_paired_across_tasks(spark, sf001, monkeypatch):
+    from parcelflow import schema as S
+    from parcelflow.operators import parcel_sales as P
+    from parcelflow.operators import sequence
+    from parcelflow.plans import assembly, market
+    from parcelflow.plans.common import load
+
+    jobs = [market.repeat_sale_pairs, market.days_since_previous_sale, assembly.statewide_parcel_sales_table]
+    usual = [job(spark, sf001).collect() for job in jobs]
+    busy = P.busy_parcels(load(spark, sf001, *S.STAGED_TABLES)["trans_property"])
+    assert busy is None
+    monkeypatch.setattr(sequence, "LONG_GROUP", 3)
+    assert P.busy_parcels(load(spark, sf001, *S.STAGED_TABLES)["trans_property"]).count() > 5
+    for job, rows in zip(jobs, usual):
+        assert sorted(map(str, job(spark, sf001).collect())) == sorted(map(str, rows))
