@@ -2,9 +2,9 @@
 current by rebuilding only the regions a delivery touches.
 
 Both stores commit through a small log, written after the data.  One entry names the folder
-written and the deliveries it holds: the ``LoadID`` and a fingerprint of the rows delivered
-under it.  A rerun skips deliveries in the log, further parts of a load are merged, and what
-a stopped run wrote without an entry is never read.
+written and a delivery it holds: the ``LoadID``, a fingerprint of the rows delivered under it
+and their number.  A rerun skips deliveries in the log, further parts of a load are merged, and
+what a stopped run wrote without an entry is never read.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow import schema as S
@@ -23,68 +23,92 @@ from parcelflow.session import fresh_dir
 from parcelflow.sources.sinks import read_regions, write_regions
 from parcelflow.sources.tables import ORD, read_or_empty
 
-LOG_SCHEMA = "version int, folder string, LoadID bigint, part bigint"
+LOG_SCHEMA = "version int, folder string, LoadID bigint, part bigint, rows bigint"
+SNAPSHOTS = "snapshots/"
 
 
-def _read_log(spark: SparkSession, path: str) -> DataFrame:
-    return read_or_empty(spark, f"{path}/_log", LOG_SCHEMA)
+def _read_log(spark: SparkSession, path: str) -> list:
+    return read_or_empty(spark, f"{path}/_log", LOG_SCHEMA).collect()
 
 
-def _pending_loads(spark, path, *tables: DataFrame):
-    """Deliveries ``{LoadID: fingerprint}`` of ``tables`` not yet applied, and the next version
-    number (both small)."""
-    log = _read_log(spark, path).collect()
+def _pending_loads(log: list, *tables: DataFrame):
+    """Deliveries ``{LoadID: (fingerprint, rows)}`` of ``tables`` not in the log, and the next
+    version number (both small)."""
     applied = {(r.LoadID, r.part) for r in log}
     rows = tables[0].select("LoadID", F.xxhash64(F.lit(0), ORD).alias("row"))
     for i, table in enumerate(tables[1:], 1):
         rows = rows.unionByName(table.select("LoadID", F.xxhash64(F.lit(i), ORD).alias("row")))
-    parts = rows.groupBy("LoadID").agg(F.xxhash64(F.count(F.lit(1)), F.bit_xor("row")).alias("part")).collect()
-    return ({r.LoadID: r.part for r in parts if (r.LoadID, r.part) not in applied},
+    parts = (rows.groupBy("LoadID").agg(F.count(F.lit(1)).alias("rows"), F.bit_xor("row").alias("sum"))
+             .select("LoadID", "rows", F.xxhash64("rows", "sum").alias("part")).collect())
+    return ({r.LoadID: (r.part, r.rows) for r in parts if (r.LoadID, r.part) not in applied},
             max((r.version for r in log), default=0) + 1)
 
 
 def _commit(spark, path, version, folder, loads):
-    entry = spark.createDataFrame([(version, folder, lid, part) for lid, part in loads.items()], LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{path}/_log")
+    entries = [F.struct(*(F.lit(value).cast(kind).alias(name) for value, (name, kind) in
+                          zip((version, folder, load_id, part, rows), map(str.split, LOG_SCHEMA.split(", ")))))
+               for load_id, (part, rows) in loads.items()]
+    spark.range(1).coalesce(1).select(F.inline(F.array(*entries))).write.mode("append").parquet(f"{path}/_log")
 
 
 class DeedTable:
-    """A deed table keyed by ``TransId`` stored as write-once Parquet snapshots below ``path``.
-
-    ``merge`` applies deliveries: a row replaces the stored row of its TransId unless
-    the stored ``LoadID`` is higher; among equal loads the later row in delivery order
-    (``_ord``) wins.  The result depends neither on how loads are split nor on the order
-    they are merged in.  One aggregate does the merge, so a delivery of any size is a
-    single shuffle of new and stored rows by TransId.
+    """A deed table keyed by ``TransId``, stored as appended loads and snapshots below ``path``.
+
+    ``merge`` appends deliveries; ``current`` lays them over the last snapshot: a row replaces
+    the one of its TransId unless that has a higher ``LoadID``; among equal loads the later row
+    in delivery order (``_ord``) wins.  The result depends neither on how loads are split nor on
+    the order they are merged in.  A new snapshot is written when the loads since the last one
+    outnumber the rows delivered before it, so a merge costs what its load holds, and each row is
+    rewritten only as often as the table doubles.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
 
     def version(self) -> int:
-        v = _read_log(self.spark, self.path).agg(F.max("version")).collect()[0][0]
-        return v or 0
+        return max((r.version for r in _read_log(self.spark, self.path)), default=0)
+
+    def current(self) -> DataFrame | None:
+        return self._current(_read_log(self.spark, self.path))
 
-    def current(self) -> DataFrame:
-        last = _read_log(self.spark, self.path).agg(F.max_by("folder", "version")).collect()[0][0]
-        return None if last is None else self.spark.read.parquet(f"{self.path}/snapshots/{last}")
+    def _current(self, log: list) -> DataFrame | None:
+        if not log:
+            return None
+        since, snapshot = _last_snapshot(log)
+        folders = {r.folder for r in log if r.version > since and not r.folder.startswith(SNAPSHOTS)} | {snapshot}
+        rows = self.spark.read.parquet(*(f"{self.path}/{f}" for f in sorted(filter(None, folders))))
+        latest = F.max_by(F.struct(*[c for c in rows.columns if c != "TransId"]), F.struct("LoadID", ORD))
+        return rows.groupBy("TransId").agg(latest.alias("_d")).select("TransId", "_d.*")
 
     def merge(self, deliveries: DataFrame) -> int:
         """Apply the loads of ``deliveries`` (trans_main rows with ``_ord``) not applied yet."""
-        loads, version = _pending_loads(self.spark, self.path, deliveries)
+        log = _read_log(self.spark, self.path)
+        loads, version = _pending_loads(log, deliveries)
         if not loads:
             return version - 1
-        cols = S.TRANS_MAIN_ALL_COLUMNS
-        new = deliveries.where(F.col("LoadID").isin(list(loads))).select(*cols, ORD)
-        stored = self.current()
-        rows = new if stored is None else stored.select(*cols, ORD).unionByName(new)
-        latest = F.max_by(F.struct(*[c for c in cols if c != "TransId"], ORD), F.struct("LoadID", ORD))
-        merged = rows.groupBy("TransId").agg(latest.alias("_d")).select("TransId", "_d.*")
-        folder = f"{version}-{uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").parquet(f"{self.path}/snapshots/{folder}")
+        folder = f"loads/{version}-{uuid.uuid4().hex}"
+        (deliveries.where(F.col("LoadID").isin(list(loads))).select(*S.TRANS_MAIN_ALL_COLUMNS, ORD)
+         .write.mode("errorifexists").parquet(f"{self.path}/{folder}"))
         _commit(self.spark, self.path, version, folder, loads)
+        self._compact(log + [Row(version=version, folder=folder, LoadID=load_id, part=part, rows=rows)
+                             for load_id, (part, rows) in loads.items()])
         return version
 
+    def _compact(self, log: list) -> None:
+        """Write a snapshot if the loads since the last one hold most of all rows delivered."""
+        since, _ = _last_snapshot(log)
+        new = [r for r in log if r.version > since]
+        if len({r.folder for r in new}) > 1 and 2 * sum(r.rows for r in new) > sum(r.rows for r in log):
+            version = max(r.version for r in log)
+            folder = f"{SNAPSHOTS}{version}-{uuid.uuid4().hex}"
+            self._current(log).write.mode("errorifexists").parquet(f"{self.path}/{folder}")
+            _commit(self.spark, self.path, version, folder, {None: (None, 0)})
+
+
+def _last_snapshot(log: list) -> tuple[int, str | None]:
+    """The last version that a snapshot holds, and the snapshot's folder."""
+    return max(((r.version, r.folder) for r in log if r.folder.startswith(SNAPSHOTS)), default=(0, None))
+
 
 def load_batches(trans_main: DataFrame, loads_per_batch: int = 12):
     """Delivery batches in ``LoadID`` order: lists of ``loads_per_batch`` load IDs."""
@@ -93,15 +117,13 @@ def load_batches(trans_main: DataFrame, loads_per_batch: int = 12):
 
 
 def upsert_transaction_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the monthly deliveries of trans_main, a year of loads per merge, into one
-    current deed table; a repeated merge of the last year changes nothing."""
+    """Merge the monthly deliveries of trans_main, one after the other, into one current deed
+    table; a repeated merge of the last one changes nothing."""
     tm = load(spark, data_dir, "trans_main")["trans_main"]
     table = DeedTable(spark, fresh_dir(spark, "deed_table"))
-    batches = load_batches(tm)
-    for ids in batches:
+    loads = load_batches(tm, 1)
+    for ids in [*loads, *loads[-1:]]:
         table.merge(tm.where(F.col("LoadID").isin(ids)))
-    if batches:
-        table.merge(tm.where(F.col("LoadID").isin(batches[-1])))
     return table.current().select(*S.TRANS_MAIN_ALL_COLUMNS)
 
 
@@ -124,10 +146,11 @@ class ParcelSalesStore:
 
     def apply(self, trans_main: DataFrame, trans_property: DataFrame):
         """Apply pending loads of the given deliveries; returns the regions rebuilt (or [])."""
-        loads, version = _pending_loads(self.spark, self.path, trans_main, trans_property)
+        log = _read_log(self.spark, self.path)
+        loads, version = _pending_loads(log, trans_main, trans_property)
         if not loads:
             return []
-        steps = sorted({r.folder for r in _read_log(self.spark, self.path).select("folder").distinct().collect()})
+        steps = sorted({r.folder for r in log})
         folder, pending = f"{version}-{uuid.uuid4().hex}", F.col("LoadID").isin(list(loads))
         new_tm, new_tp = trans_main.where(pending), trans_property.where(pending)
         for name, df in (("trans_main", new_tm), ("trans_property", new_tp)):

@@ -6,15 +6,17 @@ the micro-batch id, then the file's modification time and path, then the row's
 position in its file (``_metadata``), so ties among equal loads resolve exactly as in
 a batch read.
 
-* ``deed_upsert`` and ``first_delivery`` use ``foreachBatch``: each batch writes a new
-  write-once version keyed by its batch id (``sources.versions``), so a batch replayed
-  after a failure writes an identical version and nothing is applied twice.
-* ``monthly_recordings`` and ``zip_property_counts`` use Spark's own streaming
-  de-duplication and aggregation state, checkpointed with the query.
+* Results are written by ``foreachBatch``: each batch writes a new write-once version keyed
+  by its batch id (``sources.versions``), so a batch replayed after a failure writes an
+  identical version and nothing is applied twice.
+* ``first_delivery``, ``monthly_recordings`` and ``zip_property_counts`` use Spark's own
+  streaming de-duplication and aggregation state, checkpointed with the query.
 """
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,29 +72,37 @@ def deed_upsert(spark: SparkSession, source_dir: str, state_dir: str, files_per_
 def first_delivery(spark: SparkSession, source_dir: str, state_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Pass on each TransId only the first time it is delivered.
 
-    The passed rows are the seen-set: batch ``b`` keeps the first row per TransId of the
-    batch whose TransId is not among the rows of batches before ``b``, and writes them
-    to partition ``_batch=b``.
+    The query's keyed state holds the first row of every TransId and the time of the
+    micro-batch that brought it.  A batch hands over the keys it touched; those whose first row
+    came with this very batch pass, and no earlier output is read again.  A batch run again
+    after a failure keeps its time, so it passes the same rows.
     """
     cols = S.TRANS_MAIN_ALL_COLUMNS
     passed = VersionLog(spark, f"{state_dir}/passed")
-
-    def step(batch: DataFrame, batch_id: int):
-        rows = _arrival(batch, batch_id)
-        first = rows.groupBy("TransId").agg(
-            F.min_by(F.struct(*[c for c in cols if c != "TransId"]), ARRIVAL).alias("_d")).select("TransId", "_d.*")
-        seen = passed.read_upto(batch_id)
-        if seen is not None:
-            first = first.join(seen.select("TransId"), "TransId", "left_anti")
-        passed.write(first, batch_id + 1)
-
     stream = deliveries(spark, source_dir, _schema(spark, source_dir), files_per_trigger)
-    _run(stream.writeStream.foreachBatch(step), f"{state_dir}/checkpoint")
+    row = F.struct(*[c for c in cols if c != "TransId"], "_batch")
+    arrival = F.struct("_batch", "_file_time", "_file", "_row")
+    first = (stream.withColumn("_batch", F.current_timestamp()).groupBy("TransId").agg(F.min_by(row, arrival).alias("_d"))
+             .select("TransId", "_d.*").where(F.col("_batch") == F.current_timestamp()).select(*cols))
+    with _state_on_disk(spark):
+        _run(first.writeStream.outputMode("update").foreachBatch(_as_versions(passed)), f"{state_dir}/checkpoint")
     return passed.read_upto(passed.latest_version()).select(*cols)
 
 
-def _complete_result(log: VersionLog):
-    """foreachBatch sink for complete-mode output: each batch's full result is a version."""
+@contextmanager
+def _state_on_disk(spark: SparkSession):
+    """Streams started inside keep their state in RocksDB, which may outgrow an executor's memory."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _as_versions(log: VersionLog):
+    """foreachBatch sink: the output of each batch is a version."""
     def write(batch: DataFrame, batch_id: int):
         log.write(batch, batch_id + 1)
     return write
@@ -115,7 +125,7 @@ def monthly_recordings(spark: SparkSession, source_dir: str, state_dir: str, fir
     counts = (dated.where(accepted).select("FIPS", "month", "TransId").dropDuplicates()
               .groupBy("FIPS", "month").agg(F.count(F.lit(1)).alias("deeds")))
     results = VersionLog(spark, f"{state_dir}/counts")
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_complete_result(results)),
+    _run(counts.writeStream.outputMode("complete").foreachBatch(_as_versions(results)),
          f"{state_dir}/checkpoint_counts")
     late = dated.where(~accepted).select(*S.TRANS_MAIN_ALL_COLUMNS, "lag_months")
     _run(late.writeStream.format("parquet").option("path", f"{state_dir}/late"), f"{state_dir}/checkpoint_late")
@@ -129,9 +139,9 @@ def zip_property_counts(spark: SparkSession, source_dir: str, state_dir: str, fi
     deeds = (stream.select(F.col("PropertyZip").alias("region"), "TransId").dropDuplicates()
              .groupBy("region").agg(F.count(F.lit(1)).alias("deeds")))
     row_log, deed_log = VersionLog(spark, f"{state_dir}/rows"), VersionLog(spark, f"{state_dir}/deeds")
-    _run(rows.writeStream.outputMode("complete").foreachBatch(_complete_result(row_log)),
+    _run(rows.writeStream.outputMode("complete").foreachBatch(_as_versions(row_log)),
          f"{state_dir}/checkpoint_rows")
-    _run(deeds.writeStream.outputMode("complete").foreachBatch(_complete_result(deed_log)),
+    _run(deeds.writeStream.outputMode("complete").foreachBatch(_as_versions(deed_log)),
          f"{state_dir}/checkpoint_deeds")
     r, n = row_log.read(), deed_log.read()
     joined = r.join(n, r["region"].eqNullSafe(n["region"]), "full")

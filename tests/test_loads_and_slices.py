@@ -41,7 +41,7 @@ def test_split_load_and_stopped_run_lose_nothing(spark, sf001, tmp_path, monkeyp
     first, second = (tm.where(F.col("LoadID") == lid) for lid in load_batches(tm, 2)[0])
     table = DeedTable(spark, str(tmp_path / "deeds"))
     table.merge(first.where("TransId % 2 = 0"))
-    with monkeypatch.context() as stopped:  # the snapshot is written, its log entry is not
+    with monkeypatch.context() as stopped:  # the load is written, its log entry is not
         stopped.setattr(loads, "_commit", lambda *_: None)
         table.merge(first.where("TransId % 2 = 1"))
     table.merge(first.where("TransId % 2 = 1").unionByName(second))
@@ -53,6 +53,19 @@ def test_split_load_and_stopped_run_lose_nothing(spark, sf001, tmp_path, monkeyp
     assert table.current().count() == first.unionByName(second).select("TransId").distinct().count()
 
 
+def test_merges_cost_what_their_load_holds(spark, sf001, tmp_path):
+    tm = load(spark, sf001, "trans_main")["trans_main"]
+    table = DeedTable(spark, str(tmp_path / "deeds"))
+    for ids in load_batches(tm, 1)[:10]:
+        table.merge(tm.where(F.col("LoadID").isin(ids)))
+    rewritten = [spark.read.parquet(p).count() for p in glob.glob(f"{table.path}/snapshots/*")]
+    appended = [spark.read.parquet(p).count() for p in glob.glob(f"{table.path}/loads/*")]
+    assert len(appended) == 10 and 1 <= len(rewritten) < 5 and sum(rewritten) <= 2 * sum(appended)
+    delivered = tm.where(F.col("LoadID").isin([i for ids in load_batches(tm, 1)[:10] for i in ids]))
+    assert sum(appended) == delivered.count()
+    assert table.current().count() == delivered.select("TransId").distinct().count()
+
+
 def test_resume_computes_only_missing_regions(spark, sf001, tmp_path):
     out = str(tmp_path / "slices")
     t = load(spark, sf001, *S.STAGED_TABLES)
