@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelflow.plans.common import run_concurrently
@@ -39,10 +39,14 @@ class ArchiveStore:
         self.members = member_tables(X.layout_fields(layout))
         self.fields = dict(self.members.values())
 
-    def _log(self) -> dict:
-        """Each archive's last log entry; as many rows as there were deliveries."""
+    def _deliveries(self) -> list:
+        """The log: a row for each archive delivered, in order of delivery and name."""
         rows = read_or_empty(self.spark, f"{self.path}/_log", LOG_SCHEMA).collect()
-        return {r.archive: r for r in sorted(rows, key=lambda r: r.version)}
+        return sorted(rows, key=lambda r: (r.version, r.archive))
+
+    def _log(self) -> dict:
+        """Each archive's last log entry."""
+        return {r.archive: r for r in self._deliveries()}
 
     def deliver(self, paths: list[str]) -> list[str]:
         """Stage the archives at ``paths``, each of another name; returns the names of those that
@@ -51,10 +55,13 @@ class ArchiveStore:
         found = {os.path.basename(p.rstrip("/")): (p, fingerprint(p)) for p in sorted(paths)}
         if len(found) < len(paths):
             raise ValueError("two archives of one delivery have the same name")
-        found = {name: v for name, v in found.items() if name not in log or log[name].content != v[1]}
+        version, run = max((r.version for r in log.values()), default=0) + 1, uuid.uuid4().hex
+        same = [name for name, (_, content) in found.items() if name in log and log[name].content == content]
+        unchanged = self.spark.createDataFrame([(version, *log[name][1:]) for name in same], LOG_SCHEMA)
+        found = {name: v for name, v in found.items() if name not in same}
         if not found:
+            unchanged.coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
             return []
-        version, run = max((r.version for r in log.values()), default=0) + 1, uuid.uuid4().hex
         # An archive keeps its place among the others, so corrected rows stay in source order.
         fresh = iter(range(len(log), len(log) + len(found)))
         entries = [(version, name, log[name].place if name in log else next(fresh), f"{run}-{i}", content)
@@ -73,7 +80,7 @@ class ArchiveStore:
         if "PropertyZip" in [name for name, _ in self.fields.get("asmt_main", [])]:
             parts["catalogue"] = region_counts(parts["asmt_main"], "delivery")
         run_concurrently(lambda n=name, df=df: self._write(df, n) for name, df in parts.items())
-        delivered.coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
+        delivered.unionByName(unchanged).coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
         return list(found)
 
     def _write(self, df: DataFrame, name: str) -> None:
@@ -98,6 +105,27 @@ class ArchiveStore:
         """ZIP codes of the roll with their numbers of properties, summed over the archives."""
         return self._read("catalogue", "region string, properties long").groupBy("region").agg(F.sum("properties").alias("properties"))
 
+    def catalogue_changes(self) -> DataFrame:
+        """``delivery, archive, region, properties_before, properties_after``: the ZIP codes whose
+        number of properties, over all archives, a delivery changed.
+
+        Deliveries are numbered from 1, archives that came together by name; those that changed
+        nothing count too.  The numbers come from the counts kept with each delivery: what an
+        archive brings is added, what it brought before is taken away.
+        """
+        steps, held = [], {}
+        for number, r in enumerate(self._deliveries(), 1):
+            if held.get(r.archive) != r.delivery:
+                steps += [(number, r.archive, d, sign) for d, sign in ((r.delivery, 1), (held.get(r.archive), -1)) if d]
+            held[r.archive] = r.delivery
+        steps = self.spark.createDataFrame(steps, "number int, archive string, delivery string, sign int")
+        counts = read_or_empty(self.spark, table_path(self.path, "catalogue"), "region string, properties long, delivery string")
+        change = (counts.join(steps, "delivery").groupBy(F.col("number").alias("delivery"), "archive", "region")
+                  .agg(F.sum(F.col("sign") * F.col("properties")).alias("change")).where("change != 0"))
+        after = F.sum("change").over(Window.partitionBy("region").orderBy("delivery"))
+        return change.withColumn("properties_after", after).select(
+            "delivery", "archive", "region", (F.col("properties_after") - F.col("change")).alias("properties_before"), "properties_after")
+
     def counts(self) -> DataFrame:
         """Lines of each ``(archive, member)``: all, blank, staged and rejected."""
         return self._read("counts", COUNTS_SCHEMA)

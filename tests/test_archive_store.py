@@ -55,6 +55,22 @@ def test_corrected_archives_replace_their_own_rows(spark, tmp_path):
         ("c.zip", "ZAsmt\\Main.txt", 2, 1, 1, 0), ("c.zip", "ZTrans\\Main.txt", 1, 0, 1, 0)]
 
 
+def test_catalogue_changes_follow_each_delivery(spark, tmp_path):
+    store = ArchiveStore(spark, str(tmp_path / "staged"), layout(spark))
+    assert rows(store.catalogue_changes()) == []
+    b = archive(tmp_path / "1", "b.zip", b"r1|02134\nr2|33101\nr3|\n")
+    store.deliver([b, archive(tmp_path / "1", "a.zip", b"s1|33101\n")])
+    store.deliver([b])  # the third delivery changes nothing
+    store.deliver([archive(tmp_path / "2", "b.zip", b"r1|02134\nr4|02134\nr5|90210\n")])
+    store.deliver([archive(tmp_path / "3", "a.zip", b"")])
+    assert sorted(rows(store.catalogue_changes()), key=str) == [
+        (1, "a.zip", "33101", 0, 1),
+        (2, "b.zip", "02134", 0, 1), (2, "b.zip", "33101", 1, 2), (2, "b.zip", None, 0, 1),
+        (4, "b.zip", "02134", 1, 2), (4, "b.zip", "33101", 2, 1), (4, "b.zip", "90210", 0, 1), (4, "b.zip", None, 1, 0),
+        (5, "a.zip", "33101", 1, 0)]
+    assert sorted(rows(store.catalogue())) == [("02134", 2), ("90210", 1)]
+
+
 def test_a_stopped_delivery_is_not_seen(spark, tmp_path, monkeypatch):
     store = ArchiveStore(spark, str(tmp_path / "staged"), layout(spark))
     path = archive(tmp_path / "1", "b.zip", b"r1|02134\n")
