@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from parcelflow.llm.samples import labelled_sample
 
 UNKNOWN = "und"
-LONGEST_PIECE = 6
 SAMPLE_ROWS = 20_000  # labelled documents that the piece probabilities are learned from
 _WORD = re.compile(r"[^\W\d_]+")
 _KEPT = 300_000
+_SCALED = 8  # letters
 _BASE = np.uint64(0x100000001B3)
 
 
@@ -32,7 +32,7 @@ def read_pieces(path: str) -> list[str]:
 
     model = SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).replace("▁", "^").lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if p.lstrip("^").isalpha() and len(p) <= LONGEST_PIECE)
+    return sorted(p for p in pieces if p.lstrip("^").isalpha())
 
 
 def _letters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -41,34 +41,32 @@ def _letters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64), np.array([len(w) + 1 for w in words])
 
 
+def _hashes(points: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """For 1, 2, ... letters the hash of so many letters from each position."""
+    value = np.zeros(len(points), np.uint64)
+    for k in range(longest):
+        value = value[: max(len(points) - k, 0)] * _BASE + points[k:] + np.uint64(1)
+        yield value
+
+
 class Pieces:
     def __init__(self, pieces: list[str]):
-        points, lengths = _letters([p[1:] if p.startswith("^") else p for p in pieces])
-        ends = np.cumsum(lengths)
-        keys = []
-        for piece, end, length in zip(pieces, ends, lengths):
-            own = points[end - length : end] if piece.startswith("^") else points[end - length + 1 : end]
-            keys.append(self._hash(own))
-        self.order = np.argsort(np.array(keys, np.uint64))
-        self.keys = np.array(keys, np.uint64)[self.order]
-
-    @staticmethod
-    def _hash(points: np.ndarray) -> np.uint64:
-        value = np.zeros(1, np.uint64)
-        for p in points:
-            value = value * _BASE + p + np.uint64(1)
-        return value[0]
-
-    def ending_at(self, points: np.ndarray, length: int) -> np.ndarray:
-        """For each position the piece of ``length`` letters that ends there, or -1."""
-        n = len(points) - length + 1
-        out = np.full(len(points), -1)
-        if n > 0 and len(self.keys):
-            value = np.zeros(n, np.uint64)
-            for k in range(length):
-                value = value * _BASE + points[k : k + n] + np.uint64(1)
-            at = np.minimum(np.searchsorted(self.keys, value), len(self.keys) - 1)
-            out[length - 1 :] = np.where(self.keys[at] == value, self.order[at], -1)
+        lengths = np.array([len(p) for p in pieces], int)
+        self.longest = int(lengths.max(initial=1))
+        self.keys = []
+        for length, own in ((k, np.flatnonzero(lengths == k)) for k in range(1, self.longest + 1)):
+            points = np.frombuffer("".join(pieces[i] for i in own).encode("utf-32-le"), np.uint32).astype(np.uint64)
+            *_, keys = _hashes(points, length)
+            order = np.argsort(keys[::length])
+            self.keys.append((keys[::length][order], own[order]))
+
+    def ending(self, points: np.ndarray) -> list[np.ndarray]:
+        """For 1, 2, ... letters the piece of so many letters that ends at each position, or -1."""
+        out = [np.full(len(points), -1) for _ in self.keys]
+        for k, (value, (keys, own)) in enumerate(zip(_hashes(points, self.longest), self.keys)):
+            if len(keys) and len(value):
+                at = np.minimum(np.searchsorted(keys, value), len(keys) - 1)
+                out[k][k:] = np.where(keys[at] == value, own[at], -1)
         return out
 
 
@@ -81,22 +79,24 @@ def word_scores(words: list[str], pieces: Pieces, chances: np.ndarray) -> np.nda
     by_length = np.argsort(-lengths, kind="stable")
     starts = (np.cumsum(lengths) - lengths)[by_length]
     lengths = lengths[by_length]
-    found = [pieces.ending_at(points, k) for k in range(1, LONGEST_PIECE + 1)]
+    found = pieces.ending(points)
     found[0] = np.where(found[0] < 0, len(chances) - 1, found[0])
-    languages = chances.shape[1]
-    # The last few forward values of each word, scaled so that long words don't underflow.
-    last = [np.ones((len(words), languages))]
-    scale, out = np.zeros((len(words), languages)), np.zeros((len(words), languages))
+    # The last forward values of each word, scaled now and then so that long words don't underflow.
+    last = [np.ones((len(words), chances.shape[1]))]
+    scale, out = np.zeros_like(last[0]), np.zeros_like(last[0])
+    on = len(words)
     for at in range(int(lengths.max(initial=0))):
-        on = int(np.searchsorted(-lengths, -at, "left"))  # words longer than this position
-        now = np.zeros((on, languages))
-        for k in range(1, min(at + 1, LONGEST_PIECE) + 1):
-            piece = found[k - 1][starts[:on] + at]
+        now = np.zeros((on, chances.shape[1]))
+        for k in range(min(at + 1, pieces.longest)):
+            piece = found[k][starts[:on] + at]
             hit = np.flatnonzero(piece >= 0)
-            now[hit] += last[-k][hit] * chances[piece[hit]]
-        last = [x[:on] / now for x in last[-LONGEST_PIECE + 1 :]] + [np.ones((on, languages))]
-        scale[:on] += np.log(now)
-    out[by_length] = scale
+            now[hit] += last[-k - 1][hit] * chances[piece[hit]]
+        longer = int(np.searchsorted(-lengths, -at - 1, "left"))  # words that go on
+        out[by_length[longer:on]] = scale[longer:on] + np.log(now[longer:])
+        on, last = longer, [*last, now][-pieces.longest :]
+        if at % _SCALED == 0:
+            last = [x[:on] / now[:on] for x in last]
+            scale[:on] += np.log(now[:on])
     return out
 
 
@@ -144,8 +144,7 @@ class _Count:
                     words = [w for t, own in zip(batch["text"], batch["lang"]) if own == lang for w in _WORD.findall(t.lower())]
                     points, _ = _letters(words)
                     total = counts.setdefault(lang, np.zeros(len(self.pieces), np.int64))
-                    for k in range(1, LONGEST_PIECE + 1):
-                        at = pieces.ending_at(points, k)
+                    for at in pieces.ending(points):
                         total += np.bincount(at[at >= 0], minlength=len(total))
         for lang, total in counts.items():
             own = np.flatnonzero(total)
