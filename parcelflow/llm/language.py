@@ -9,6 +9,7 @@ each is scored once in a task, many at a time.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,7 +39,7 @@ def read_pieces(path: str) -> list[str]:
 def _letters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """All words' code points in a row, each word after a ``^``, and their lengths."""
     text = "".join(f"^{w}" for w in words)
-    return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64), np.array([len(w) + 1 for w in words])
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64), np.array([len(w) + 1 for w in words], int)
 
 
 def _hashes(points: np.ndarray, longest: int) -> Iterator[np.ndarray]:
@@ -141,11 +142,12 @@ class _Count:
             for first in range(0, whole.num_rows, 500):
                 batch = whole.slice(first, 500).to_pydict()
                 for lang in set(batch["lang"]):
-                    words = [w for t, own in zip(batch["text"], batch["lang"]) if own == lang for w in _WORD.findall(t.lower())]
-                    points, _ = _letters(words)
+                    words = Counter(w for t, own in zip(batch["text"], batch["lang"]) if own == lang for w in _WORD.findall(t.lower()))
+                    points, lengths = _letters(list(words))
+                    times = np.repeat(np.array(list(words.values()), int), lengths)
                     total = counts.setdefault(lang, np.zeros(len(self.pieces), np.int64))
                     for at in pieces.ending(points):
-                        total += np.bincount(at[at >= 0], minlength=len(total))
+                        total += np.bincount(at[at >= 0], times[at >= 0], len(total)).astype(int)
         for lang, total in counts.items():
             own = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(own), pa.string()), pa.array(own), pa.array(total[own])],
