@@ -1,6 +1,11 @@
 """Source and sink round trips on files written by the test."""
 
+import glob
 import os
+import re
+from functools import reduce
+
+from pyspark.sql import DataFrame
 
 from parcelflow.sources.tables import read_region_list, read_region_slice, stage_table, union_batches, with_file_order
 
@@ -22,13 +27,27 @@ def test_stage_and_read_back_keeps_order(spark, sf001, tmp_path):
 
 
 def test_multi_file_order_follows_file_names(spark, sf001, tmp_path):
-    df = spark.read.parquet(f"{sf001}/asmt_pool.parquet")
+    # The table may have several files, which Spark alone reads by size.
+    path = f"{sf001}/asmt_pool.parquet"
+    files = glob.glob(f"{path}/*.parquet") or [path]
+    files.sort(key=lambda f: [int(n) for n in re.findall("[0-9]+", os.path.basename(f))])
+    df = reduce(DataFrame.union, [spark.read.parquet(f) for f in files])
     df.coalesce(1).write.option("maxRecordsPerFile", 40).parquet(str(tmp_path / "pool"))
     a = with_file_order(spark.read.parquet(f"{sf001}/asmt_pool.parquet")).orderBy("_ord").drop("_ord").collect()
     b = with_file_order(spark.read.parquet(str(tmp_path / "pool"))).orderBy("_ord").drop("_ord").collect()
     assert a == b
 
 
+def test_order_of_files_with_two_numbers(spark, tmp_path):
+    (tmp_path / "t").mkdir()
+    names = ["part-000-0", "part-000-1", "part-000-10", "part-001-0"]
+    for i, name in enumerate(names):
+        spark.range(5 * i, 5 * i + 5, 1, 1).write.parquet(str(tmp_path / name))
+        next((tmp_path / name).glob("part-*.parquet")).rename(tmp_path / f"t/{name}.parquet")
+    rows = with_file_order(spark.read.parquet(str(tmp_path / "t"))).orderBy("_ord").collect()
+    assert [r.id for r in rows] == list(range(20)) and len({r._ord for r in rows}) == 20
+
+
 def test_union_batches_aligns_by_name(spark):
     a = spark.createDataFrame([(1, "x")], "k long, v string")
     b = spark.createDataFrame([("y", 2)], "v string, k long")
