@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from parcelflow.operators.models import YearBuiltModel, parcel_features, spatial_parcel_clusters
+from parcelflow.operators.models import YearBuiltModel, _areas, parcel_features, spatial_parcel_clusters
 from parcelflow.plans import market
 from parcelflow.plans.common import load
 
@@ -62,6 +62,18 @@ def test_neighbourhoods_keep_their_size(spark):
     assert {r.RowID: r.cluster_id for r in got} == {r.RowID: r.cluster_id for r in again}
 
 
+def test_large_areas_stay_spread_over_tasks(spark):
+    """Made-up points: halving an area must not bring its points to one task."""
+    points = spark.range(8000, numPartitions=8).select(F.rand(1).alias("x"), F.rand(2).alias("y"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tasks = _areas(points, 5000).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert [r["count"] for r in tasks] == [1000] * 8
+
+
 def test_anomaly_scores_flag_outliers(spark, sf01):
     scores = market.price_anomaly_scores(spark, sf01)
     outliers = market.price_outliers_by_zip(spark, sf01).select("ImportParcelID", "TransId")
