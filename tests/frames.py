@@ -56,3 +56,20 @@ def golden(spark):
     }
     regions = spark.createDataFrame([("33101",)], "region string")
     return t, regions
+
+
+def shuffled_rows(df):
+    """Run ``df`` and count the rows that its shuffles write."""
+    df.collect()
+
+    def count(plan):
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return count(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return count(plan.plan())
+        own = plan.metrics().get("shuffleRecordsWritten")
+        children = plan.children()
+        return (own.get().value() if own.isDefined() else 0) + sum(count(children.apply(i)) for i in range(children.size()))
+
+    return count(df._jdf.queryExecution().executedPlan())
