@@ -210,7 +210,8 @@ class SalesChangeFeed:
         if newest > after:
             out = P.assemble(tables, regions)
             folder = f"{self.path}/changes/{uuid.uuid4().hex}"
-            (P.sales_changes(out["transactions"], out["characteristics"], after)
+            sales = P.by_parcel(out["transactions"], tables["trans_property"].count())
+            (P.sales_changes(sales, out["characteristics"], after)
              .repartition("LoadID", "region").write.mode("errorifexists").partitionBy("LoadID").parquet(folder))
             self.spark.createDataFrame([(newest, folder)], "last long, folder string").coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
         return newest if newest > -2**63 else None
