@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from parcelflow import schema as S
 from parcelflow.operators import parcel_sales as P
-from parcelflow.operators.regions import requested_regions
+from parcelflow.operators.regions import requested_regions, select_regions
 from parcelflow.plans.common import load
-from parcelflow.session import fresh_dir
+from parcelflow.session import fresh_dir, stored
 from parcelflow.sources.sinks import read_regions, write_regions
 from parcelflow.sources.tables import ORD, read_or_empty
 
@@ -130,13 +130,23 @@ def upsert_transaction_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 class ParcelSalesStore:
     """Per-region parcel sales kept current as deed loads arrive.
 
-    Below ``path``: accumulated ``trans_main`` and ``trans_property`` rows (one folder
+    The assessor's side does not change from load to load, so it is assembled and stored at the
+    first load applied.  Below ``path``: this side, accumulated ``trans_main`` and ``trans_property`` rows (one folder
     per applied step, keeping each row's delivery ``_ord``), ``parcel_sales``
     partitioned by region, and the log of applied deliveries.
     """
 
     def __init__(self, spark: SparkSession, path: str, assessor: dict, regions: DataFrame):
         self.spark, self.path, self.assessor, self.regions = spark, path.rstrip("/"), assessor, regions
+        self._chars = None
+
+    def _characteristics(self) -> DataFrame:
+        """The building characteristics of all requested regions."""
+        if self._chars is None:
+            t = self.assessor
+            chars = P.characteristics(select_regions(t["asmt_main"], self.regions), t["asmt_building"], t["asmt_garage"], t["asmt_pool"])
+            self._chars = stored(chars, f"{self.path}/characteristics/{uuid.uuid4().hex}")
+        return self._chars
 
     def _deeds(self, name: str, like: DataFrame, folders: list) -> DataFrame:
         """Rows of deed table ``name`` in the given steps' folders."""
@@ -155,9 +165,10 @@ class ParcelSalesStore:
         new_tm, new_tp = trans_main.where(pending), trans_property.where(pending)
         for name, df in (("trans_main", new_tm), ("trans_property", new_tp)):
             # Rows that came with an earlier part of the same load are stored once.
-            stored = self._deeds(name, df, steps).where(pending).select(ORD)
-            df.join(stored, ORD, "left_anti").select(*df.columns).write.mode("errorifexists").parquet(
-                f"{self.path}/{name}/{folder}")
+            earlier = sorted({r.folder for r in log if r.LoadID in loads})
+            if earlier:
+                df = df.join(self._deeds(name, df, earlier).where(pending).select(ORD), ORD, "left_anti").select(*df.columns)
+            df.write.mode("errorifexists").parquet(f"{self.path}/{name}/{folder}")
         all_tm = self._deeds("trans_main", new_tm, [*steps, folder])
         all_tp = self._deeds("trans_property", new_tp, [*steps, folder])
         touched_ids = new_tm.select("TransId").distinct()
@@ -167,8 +178,10 @@ class ParcelSalesStore:
         touched_path = f"{self.path}/_touched/{version}-{uuid.uuid4().hex}"
         touched.write.mode("errorifexists").parquet(touched_path)
         touched = self.spark.read.parquet(touched_path)
-        tables = dict(self.assessor, trans_main=all_tm, trans_property=all_tp)
-        rebuilt = P.drop_ordinals(P.assemble(tables, touched)["parcel_sales"])
+        properties = select_regions(all_tp, touched)
+        sales = P.by_parcel(P.transactions(properties, all_tm), all_tp.count())
+        chars = self._characteristics().join(F.broadcast(touched), "region", "left_semi")
+        rebuilt = P.drop_ordinals(P.parcel_sales(sales, chars, busy=P.busy_parcels(properties)))
         write_regions(rebuilt, f"{self.path}/parcel_sales",
                       order=[F.col("ImportParcelID").asc_nulls_last(), F.col("TransNum")])
         _commit(self.spark, self.path, version, folder, loads)
