@@ -3,10 +3,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from parcelflow.llm.records import read_record, read_records, write_records
+from parcelflow.llm import records
+from parcelflow.llm.records import WordEncoder, read_record, read_records, write_records
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = ["Hello World", "", None, "  a \n\n b\t c\r\n", "it's   They'LL 12345 -- ok!!", "Straße ΟΔΟΣ Σ é ́x é 漢字 😀",
@@ -35,6 +37,21 @@ def test_files_hold_what_the_tokenizer_says(spark, tmp_path):
         assert tokens.astype("<u4").tobytes() == next(r.ids for r in got if r.doc_id == doc_id)
 
 
+def test_words_are_learnt_once_whatever_signs_follow(monkeypatch):
+    encoder, tokenizer = WordEncoder(TOKENIZER), Tokenizer.from_file(TOKENIZER)
+    texts = ["one, one. one!", "one two\none", "", "don't one,"]
+
+    def encoded():
+        return [np.frombuffer(ids, encoder.ids.dtype).tolist() for ids in encoder.encode(pa.array(texts))]
+
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoded() == expected
+    assert sorted(encoder.known.to_pylist()) == ["", "!", ",", ".", "don't", "one", "two"]
+    monkeypatch.setattr(records, "_WORDS_KEPT", 2)
+    monkeypatch.setattr(records, "_TEXT_BYTES", 10)
+    assert encoded() == expected and encoded() == expected
+
+
 def test_damage_is_noticed(spark, tmp_path):
     folder, manifest = write(spark, tmp_path, [(1, "one two three")])
     file = manifest.where("docs > 0").first().asDict()
