@@ -38,6 +38,16 @@ def test_banded_edits_equal_full_alignment():
         assert banded_edits(array(piece), array(text), at - 12, 25) == edits(piece, text)
 
 
+def test_passages_side_by_side_stay_in_their_own_text():
+    texts = ["abcdefgh", "cdefghij", "xxabcxef"]  # made up; the second holds the end of a passage cut by the first
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    passages = np.frombuffer(b"cdefgh" b"ghijkl" b"abcdef", np.uint8).reshape(3, 6)
+    begin = np.array([0, 8, 16])
+    found = banded_edits(passages, data, begin - 8, 17, ends=(begin, begin + 8))
+    assert found.tolist() == [edits(p.tobytes().decode(), t) for p, t in zip(passages, texts)]
+    assert (banded_edits(passages, data, begin - 8, 17, 1, (begin, begin + 8)) <= 1).tolist() == [True, False, True]
+
+
 def test_finds_edited_passages_only(spark, monkeypatch):
     rng = random.Random(8)
     words = ["".join(rng.choices("abcdefghij", k=rng.randrange(2, 9))) for _ in range(400)]
