@@ -64,5 +64,14 @@ def test_repeated_ids_and_rows(spark):
     assert got == [(1, 2, 1), (1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 2, 1)]
 
 
+def test_shingles_are_stored_once_for_all_copies(spark, monkeypatch):
+    tables, stored = [], ngram_join.stored
+    monkeypatch.setattr(ngram_join, "stored", lambda df, path: tables.append(stored(df, path)) or tables[-1])
+    rows = [(i, f"a made up text of some words, number {i % 3}") for i in range(60)]
+    groups = ngram_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.doc_id, r.component_id) for r in groups.collect()} == {(i, i % 3) for i in range(60)}
+    assert [t.count() for t in tables if "head" in t.columns] == [3]
+
+
 def test_empty_table(spark):
     assert ngram_join.similar_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
