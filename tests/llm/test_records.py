@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -52,6 +53,16 @@ def test_words_are_learnt_once_whatever_signs_follow(monkeypatch):
     assert encoded() == expected and encoded() == expected
 
 
+def test_many_texts_take_little_memory():
+    encoder, texts = WordEncoder(TOKENIZER), pa.array(["one two three four " * 5_000] * 80)
+    tracemalloc.start()
+    try:
+        assert len({ids for ids in encoder.encode(texts)}) == 1
+        assert tracemalloc.get_traced_memory()[1] < 30_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_damage_is_noticed(spark, tmp_path):
     folder, manifest = write(spark, tmp_path, [(1, "one two three")])
     file = manifest.where("docs > 0").first().asDict()
